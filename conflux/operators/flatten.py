@@ -184,9 +184,13 @@ INVOICE_COLUMNS = [
 ]
 
 
-def conform_invoices(records: DataFrame, file_format: Column) -> DataFrame:
-    """Typed invoice columns; ``format`` is the real file format, not the ``_format`` field."""
+def conform_invoices(records: DataFrame, file_format: Column, keep: list[str] | tuple = ()) -> DataFrame:
+    """Typed invoice columns; ``format`` is the real file format, not the ``_format`` field.
+
+    ``keep`` names extra columns (such as the source file) passed through first.
+    """
     return records.select(
+        *keep,
         F.col("invoice_number").cast("string").alias("invoice_number"),
         F.col("order_id").try_cast("long").alias("order_id"),
         F.try_to_date(F.col("invoice_date").cast("string"), "yyyy-MM-dd").alias("invoice_date"),
