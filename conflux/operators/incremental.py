@@ -67,6 +67,8 @@ def get_watermark(spark: SparkSession, lake: str, source: str, entity: str, defa
     State is kept per source *and* entity, so one entity's progress never
     hides another's newer files.  The result is a single value.
     """
+    if not _exists(spark, _log_path(lake)):
+        return default
     log = load_log(spark, lake).where((F.col("source") == source) & (F.col("entity") == entity))
     row = log.agg(F.max("last_file_ts").alias("wm")).first()
     return row["wm"] if row and row["wm"] is not None else default
