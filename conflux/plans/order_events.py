@@ -102,3 +102,44 @@ def pack_envelopes(spark: SparkSession, root: str, max_records: int = 1000) -> D
         "hour", "seq", F.size("_sorted").cast("long").alias("count"),
         F.transform("_sorted", lambda x: x["rec"]).alias("records"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+_EVENT_TIME_SQL = r"""(case when regexp_full_match(event_ts, '[0-9]+') then epoch_ms(try_cast(event_ts as bigint))::timestamptz
+      when regexp_full_match(event_ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})')
+      then try_cast(event_ts as timestamptz) end)"""
+
+_TIMED_SQL = f"""
+select * from (select *, {_EVENT_TIME_SQL} as event_time from order_events)
+where event_time is not null and event_time <= received_at + interval 5 minute
+"""
+
+DEDUPE_LATEST_SQL = f"""
+select order_id, message_id, event_type, event_time, order_status, received_at from (
+  select *, row_number() over (partition by order_id order by event_time desc, received_at desc, message_id desc) as rn
+  from ({_TIMED_SQL})) where rn = 1
+"""
+
+PARSE_TIMESTAMPS_SQL = rf"""
+select message_id, received_at, event_ts, {_EVENT_TIME_SQL} as event_time,
+       case when regexp_full_match(event_ts, '[0-9]+') then 'epoch_ms'
+            when {_EVENT_TIME_SQL} is not null then 'iso' else 'invalid' end as ts_format,
+       {_EVENT_TIME_SQL} > timestamptz '2025-12-01 00:00:00+00' as is_future
+from order_events
+"""
+
+LIFECYCLE_VIOLATIONS_SQL = f"""
+with once as (select * from (select *, row_number() over (partition by message_id order by received_at, is_duplicate) as rn
+                             from ({_TIMED_SQL}) where event_type is not null) where rn = 1),
+     s as (select order_id, message_id, event_time, received_at, regexp_extract(event_type, '^order\\.(.*)$', 1) as status from once),
+     r as (select *, lag(status) over (partition by order_id order by event_time, received_at, message_id) as prev from s),
+     k as (select * from r where prev is null or prev <> status),
+     p as (select order_id,
+                  lag(status) over w as from_status, status as to_status,
+                  lag(event_time) over w as from_time, event_time as to_time, message_id as to_message_id
+           from k window w as (partition by order_id order by event_time, received_at, message_id))
+select * from p where from_status is not null and from_status || '>' || to_status not in
+  ('created>confirmed', 'created>cancelled', 'created>failed', 'confirmed>processing', 'confirmed>shipped',
+   'confirmed>cancelled', 'processing>shipped', 'processing>cancelled', 'shipped>delivered', 'delivered>refunded')
+"""

@@ -486,3 +486,125 @@ def approx_top_skus(spark: SparkSession, root: str, min_share: float = 0.01) ->
     return per_sku.withColumn("_total", total).where(F.col("lines") >= F.lit(min_share) * F.col("_total")).select(
         "product_sku", "lines"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+_NORM_SKU_SQL = "(case when regexp_replace(upper(trim({c})), '_OLD$', '') in ('', 'UNKNOWN') then null else regexp_replace(upper(trim({c})), '_OLD$', '') end)"
+
+NORMALIZE_CURRENCY_SQL = """
+select order_id, upper(trim(currency)) as currency, total_amount_pence,
+       round(total_amount_pence::decimal(20,0) * (case upper(trim(currency)) when 'GBP' then 1 when 'EUR' then 0.85
+             when 'USD' then 0.79 end)::decimal(18,8), 0)::bigint as total_gbp_pence
+from shop_orders
+"""
+
+CHECK_CONTRACT_SQL = """
+select 'required:order_id' as rule, count(*) as rows_checked, count(*) filter (where order_id is null) as violations from shop_orders
+union all select 'required:customer_id', count(*), count(*) filter (where customer_id is null) from shop_orders
+union all select 'required:order_status', count(*), count(*) filter (where order_status is null) from shop_orders
+union all select 'required:total_amount_pence', count(*), count(*) filter (where total_amount_pence is null) from shop_orders
+union all select 'required:currency', count(*), count(*) filter (where currency is null) from shop_orders
+union all select 'required:created_at', count(*), count(*) filter (where created_at is null) from shop_orders
+union all select 'domain:order_status', count(*), count(*) filter (where order_status not in
+  ('pending','confirmed','processing','shipped','delivered','cancelled','refunded','failed')) from shop_orders
+union all select 'domain:currency', count(*), count(*) filter (where currency not in ('GBP','EUR','USD')) from shop_orders
+union all select 'range:total_amount_pence', count(*), count(*) filter (where total_amount_pence <= 0 or total_amount_pence >= 999999999) from shop_orders
+union all select 'range:shipping_amount_pence', count(*), count(*) filter (where shipping_amount_pence < 0) from shop_orders
+union all select 'unique:order_id', count(*), count(*) filter (where n > 1) from (select count(*) over (partition by order_id) as n from shop_orders)
+"""
+
+FILTER_ENTITIES_SQL = """
+select 'customer' as entity, customer_id::bigint as id from shop_customers where lower(trim(account_status)) = 'active'
+union all select 'order', order_id from shop_orders where lower(trim(order_status)) in ('shipped', 'delivered')
+union all select 'payment', payment_id from payments where amount_pence > 0 and payment_intent_id is not null
+"""
+
+FIND_ORPHANS_SQL = " union all ".join(
+    f"""select relation, child_rows, null_keys, orphan_rows, distinct_orphan_keys,
+           round(orphan_rows / nullif(child_rows - null_keys, 0), 6) as orphan_rate
+    from (select '{c}.{k}' as relation, count(*) as child_rows, count(*) filter (where c.{k} is null) as null_keys,
+                 count(*) filter (where c.{k} is not null and p.k is null) as orphan_rows,
+                 count(distinct case when c.{k} is not null and p.k is null then c.{k} end) as distinct_orphan_keys
+          from {c} c left join (select distinct {pk} as k from {p}) p on c.{k} = p.k)"""
+    for c, k, p, pk in [
+        ("order_lines", "order_id", "shop_orders", "order_id"),
+        ("payments", "order_id", "shop_orders", "order_id"),
+        ("shipments", "order_id", "shop_orders", "order_id"),
+        ("order_events", "order_id", "shop_orders", "order_id"),
+        ("shop_orders", "customer_id", "shop_customers", "customer_id"),
+    ]
+)
+
+ORDER_FULFILMENT_SLA_SQL = """
+with s as (select order_id, min(try_cast(shipped_at as timestamptz)) as sh, min(try_cast(delivered_at as timestamptz)) as de
+           from shipments where order_id is not null group by order_id)
+select o.order_id, o.channel, round(epoch(s.sh - o.created_at) / 3600, 2) as hours_to_ship,
+       round(epoch(s.de - o.created_at) / 3600, 2) as hours_to_deliver,
+       round(epoch(s.sh - o.created_at) / 3600, 2) <= 48 as shipped_within_48h
+from shop_orders o join s using (order_id) where s.sh is not null
+"""
+
+VALIDATE_EMAILS_SQL = r"""
+select customer_id, email, lower(trim(email)) as normalized,
+       coalesce(trim(email) <> '' and regexp_full_match(lower(trim(email)), '[^@\s]+@([a-z0-9-]+\.)+[a-z]{2,}'), false) as is_valid,
+       case when email is null or trim(email) = '' then 'missing'
+            when not regexp_full_match(lower(trim(email)), '[^@\s]+@([a-z0-9-]+\.)+[a-z]{2,}') then 'malformed' end as reason
+from shop_customers
+"""
+
+NORMALIZE_SKU_SQL = f"""
+select product_sku as raw_sku, {_NORM_SKU_SQL.format(c='product_sku')} as normalized,
+       coalesce(ends_with(upper(trim(product_sku)), '_OLD'), false) as is_old, count(*) as lines
+from order_lines group by product_sku
+"""
+
+LOOKUP_PRICE_SQL = f"""
+with cat as (select product_sku, base_price_pence from (select *, row_number() over
+                 (partition by product_sku order by extracted_at desc, _id desc) as rn from catalog_products) where rn = 1),
+     p as (select product_sku, case when regexp_full_match(trim(base_price_pence), '[0-9]+')
+                                     and try_cast(trim(base_price_pence) as bigint) > 0
+                                    then try_cast(trim(base_price_pence) as bigint) end as price from cat),
+     l as (select item_id, {_NORM_SKU_SQL.format(c='product_sku')} as product_sku from order_lines)
+select l.item_id, l.product_sku, p.price as catalog_price_pence,
+       case when p.price is not null then 'catalog' else 'default' end as price_source
+from l left join p on l.product_sku = p.product_sku
+"""
+
+_LINE_REASONS_SQL = f"""
+select item_id, created_at, list_filter([
+    case when order_id is null then 'missing_order' end,
+    case when {_NORM_SKU_SQL.format(c='product_sku')} is null then 'bad_sku' end,
+    case when quantity is null or quantity <= 0 or quantity >= 999 then 'bad_quantity' end,
+    case when unit_price_pence is null or unit_price_pence <= 0 or unit_price_pence >= 999999999 then 'bad_price' end
+  ], lambda x: x is not null) as reasons
+from order_lines
+"""
+
+QUARANTINE_SQL = f"select item_id, len(reasons) = 0 as is_good, reasons from ({_LINE_REASONS_SQL})"
+
+QUALITY_SCORE_SQL = f"""
+select created_at::date as load_date, count(*) as rows, count(*) filter (where len(reasons) > 0) as rejected,
+       round(count(*) filter (where len(reasons) > 0) / count(*), 6) as rejection_rate,
+       round(count(*) filter (where len(reasons) > 0) / count(*), 6) > 0.05 as alert
+from ({_LINE_REASONS_SQL}) group by 1
+"""
+
+SILVER_ORDERS_SQL = """
+with l as (select order_id, sum(case when unit_price_pence is not null
+                                    then (unit_price_pence - coalesce(discount_pence, 0)) * quantity end) as v
+           from order_lines where order_id is not null group by order_id),
+     c as (select o.order_id, o.customer_id,
+                  case when lower(trim(order_status)) in ('pending','confirmed','processing','shipped','delivered','cancelled','refunded','failed')
+                       then lower(trim(order_status)) end as status,
+                  case when upper(trim(currency)) in ('GBP','EUR','USD') then upper(trim(currency)) end as currency,
+                  o.total_amount_pence, (coalesce(o.shipping_amount_pence, 0) + coalesce(l.v, 0))::bigint as lines_total_pence,
+                  o.created_at
+           from shop_orders o left join l using (order_id))
+select order_id, customer_id, status, currency, total_amount_pence, lines_total_pence,
+       lines_total_pence = total_amount_pence as totals_match,
+       customer_id is not null and status is not null and currency is not null
+         and coalesce(total_amount_pence > 0 and total_amount_pence < 999999999, false) as valid,
+       created_at
+from c
+"""
