@@ -145,7 +145,10 @@ def quoted_price_to_pence(col) -> "F.Column":
 
 def competitor_price_gap(spark: SparkSession, root: str) -> DataFrame:
     """Each competitor price's gap to our catalog price, and whether the scraper quoted ours right."""
-    records = one_per_key(feed_records(landed(spark, root, "competitor_prices"), "competitor_prices"), "record_id")
+    records = feed_records(landed(spark, root, "competitor_prices", distinct=False), "competitor_prices").select(
+        "record_id", "path", "modified_at", "competitor_id", "product_sku", "price_pence", "our_price_pence"
+    )
+    records = one_per_key(records, "record_id")
     recs = records.select(
         "record_id", "competitor_id", normalize_sku("product_sku").alias("product_sku"),
         quoted_price_to_pence("price_pence").alias("their_price_pence"),
@@ -164,8 +167,11 @@ def competitor_price_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_events(spark: SparkSession, root: str) -> DataFrame:
-    """Image processing events, one per event id."""
-    return one_per_key(feed_records(landed(spark, root, "image_events"), "image_events"), "event_id")
+    """Image processing events, one per event id, with the fields the image checks use."""
+    events = feed_records(landed(spark, root, "image_events", distinct=False), "image_events").select(
+        "event_id", "path", "modified_at", "product_sku", "image_format", "width_px", "height_px"
+    )
+    return one_per_key(events, "event_id")
 
 
 def _image_flags(df: DataFrame) -> DataFrame:

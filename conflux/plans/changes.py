@@ -93,3 +93,79 @@ def cdc_extract_drift(spark: SparkSession, root: str) -> DataFrame:
     return j.select(
         "order_id", "cdc_status", "cdc_total_pence", "extract_status", "extract_total_pence", kind.alias("kind")
     ).where(F.col("kind").isNotNull())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+_WINNERS_SQL = """
+with v as (select "partition" as p, "offset" as o, value,
+                  coalesce(json_extract_string(value, '$.source.table'), regexp_extract(topic, '([^.]+)$', 1)) as table_name,
+                  json_extract_string(value, '$.op') as op, try_cast(json_extract(value, '$.source.lsn') as bigint) as lsn
+           from row_changes where value is not null and json_valid(value)),
+     k as (select *, case table_name
+                       when 'orders' then coalesce(try_cast(json_extract(value, '$.after.order_id') as bigint),
+                                                   try_cast(json_extract(value, '$.before.order_id') as bigint))
+                       when 'inventory' then coalesce(try_cast(json_extract(value, '$.after.inventory_id') as bigint),
+                                                      try_cast(json_extract(value, '$.before.inventory_id') as bigint)) end as key_id
+           from v where op is not null and lsn is not null)
+select * from (select *, row_number() over (partition by table_name, key_id order by lsn desc, p desc, o desc) as rn
+               from k where key_id is not null and table_name in ('orders', 'inventory')) where rn = 1
+"""
+
+
+def _after(field: str, table: str, typ: str | None) -> str:
+    raw = f"json_extract_string(value, '$.after.{field}')" if typ is None else f"try_cast(json_extract(value, '$.after.{field}') as {typ})"
+    return f"case when table_name = '{table}' then {raw} end as {field}"
+
+
+APPLY_CDC_SQL = f"""
+select table_name, key_id, lsn as last_lsn, op as last_op,
+       {_after('order_status', 'orders', None)}, {_after('customer_id', 'orders', 'bigint')},
+       {_after('total_amount_pence', 'orders', 'bigint')}, {_after('currency', 'orders', None)},
+       {_after('product_sku', 'inventory', None)}, {_after('warehouse_id', 'inventory', None)},
+       {_after('quantity_available', 'inventory', 'integer')}, {_after('quantity_reserved', 'inventory', 'integer')},
+       {_after('quantity_on_order', 'inventory', 'integer')}, {_after('reorder_threshold', 'inventory', 'integer')},
+       {_after('reorder_quantity', 'inventory', 'integer')}, {_after('unit_cost_pence', 'inventory', 'bigint')},
+       make_timestamp(try_cast(json_extract(value, '$.after.updated_at') as bigint)) as updated_at
+from ({_WINNERS_SQL}) where op <> 'd'
+"""
+
+_SOLD_SQL = """
+select sku as product_sku, sum(quantity)::bigint as sold from (
+  select case when regexp_replace(upper(trim(product_sku)), '_OLD$', '') in ('', 'UNKNOWN') then null
+              else regexp_replace(upper(trim(product_sku)), '_OLD$', '') end as sku, quantity
+  from order_lines where quantity > 0) where sku is not null group by sku
+"""
+
+APPLY_INVENTORY_SQL = f"""
+select i.key_id as inventory_id, i.product_sku, i.warehouse_id, coalesce(s.sold, 0) as sold,
+       greatest(i.quantity_available - coalesce(s.sold, 0), 0)::bigint as quantity_available,
+       (i.quantity_reserved + coalesce(s.sold, 0))::bigint as quantity_reserved
+from ({APPLY_CDC_SQL}) i left join ({_SOLD_SQL}) s using (product_sku) where i.table_name = 'inventory'
+"""
+
+INVENTORY_REORDER_SQL = f"""
+select * from (
+  select i.key_id as inventory_id, i.product_sku, i.warehouse_id,
+         greatest(i.quantity_available - coalesce(s.sold, 0), 0)::bigint as available,
+         i.quantity_on_order::bigint as quantity_on_order, i.reorder_threshold::bigint as reorder_threshold,
+         i.reorder_quantity::bigint as reorder_quantity
+  from ({APPLY_CDC_SQL}) i left join ({_SOLD_SQL}) s using (product_sku) where i.table_name = 'inventory')
+where available + quantity_on_order <= reorder_threshold
+"""
+
+CDC_EXTRACT_DRIFT_SQL = f"""
+with c as (select key_id as order_id, op = 'd' as deleted,
+                  case when op <> 'd' then json_extract_string(value, '$.after.order_status') end as cdc_status,
+                  case when op <> 'd' then try_cast(json_extract(value, '$.after.total_amount_pence') as bigint) end as cdc_total_pence
+           from ({_WINNERS_SQL}) where table_name = 'orders'),
+     e as (select order_id, lower(trim(order_status)) as extract_status, total_amount_pence as extract_total_pence from shop_orders),
+     j as (select coalesce(c.order_id, e.order_id) as order_id, c.cdc_status, c.cdc_total_pence, e.extract_status,
+                  e.extract_total_pence,
+                  case when c.order_id is null then 'missing_in_cdc' when e.order_id is null then 'missing_in_extract'
+                       when c.deleted then 'deleted_in_cdc'
+                       when lower(c.cdc_status) is distinct from e.extract_status then 'status_differs'
+                       when c.cdc_total_pence is distinct from e.extract_total_pence then 'total_differs' end as kind
+           from c full join e on c.order_id = e.order_id)
+select * from j where kind is not null
+"""

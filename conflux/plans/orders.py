@@ -318,13 +318,13 @@ def customer_360(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.sum("f").alias("failed_payments"))
     )
-    support = feed_records(landed(spark, root, "reviews_tickets"), "reviews_tickets")
+    support = feed_records(landed(spark, root, "reviews_tickets", distinct=False), "reviews_tickets")
     tickets = (
         support.where((F.col("record_type") == "ticket") & F.col("ticket_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count_distinct("ticket_id").alias("tickets"))
     )
-    emails = feed_records(landed(spark, root, "email_events"), "email_events")
+    emails = feed_records(landed(spark, root, "email_events", distinct=False), "email_events")
     opened = (
         emails.where(F.col("engagement.opened") & F.col("message_id").isNotNull())
         .groupBy("customer_id")

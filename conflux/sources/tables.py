@@ -34,9 +34,16 @@ def distinct_files(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["path", "modified_at"])
 
 
-def landed(spark: SparkSession, root: str, source: str, formats: list[str] | None = None) -> DataFrame:
-    """Files one source has dropped, each version once (a rewrite is a new version)."""
+def landed(spark: SparkSession, root: str, source: str, formats: list[str] | None = None,
+           distinct: bool = True) -> DataFrame:
+    """Files one source has dropped, each version once (a rewrite is a new version).
+
+    Collapsing repeated listings moves each file's text through a shuffle.
+    Jobs that keep one record per business key anyway (a message id, an
+    invoice number) pass ``distinct=False`` and skip that shuffle: repeated
+    listings only repeat records that the per-key step collapses.
+    """
     df = read_table(spark, root, "landed_files").where(F.col("source") == source)
     if formats:
         df = df.where(F.col("format").isin(formats))
-    return distinct_files(df)
+    return distinct_files(df) if distinct else df

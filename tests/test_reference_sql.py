@@ -2,7 +2,7 @@
 
 import pytest
 
-from conflux.plans import ops, order_events, orders, payments, web
+from conflux.plans import changes, ops, order_events, orders, payments, support, web
 from oracle import compare, duck
 
 CASES = [
@@ -39,6 +39,18 @@ CASES = [
     (ops.sensor_alerts, ops.SENSOR_ALERTS_SQL),
     (ops.anomaly_rate, ops.ANOMALY_RATE_SQL),
     (ops.carrier_performance, ops.CARRIER_PERFORMANCE_SQL),
+    (support.email_rates, support.EMAIL_RATES_SQL),
+    (support.classify_bounces, support.CLASSIFY_BOUNCES_SQL),
+    (support.review_sentiment, support.REVIEW_SENTIMENT_SQL),
+    (support.verify_purchase, support.VERIFY_PURCHASE_SQL),
+    (support.check_order_customer, support.CHECK_ORDER_CUSTOMER_SQL),
+    (support.invoice_amounts, support.INVOICE_AMOUNTS_SQL),
+    (support.reconcile_invoices, support.RECONCILE_INVOICES_SQL),
+    (support.attribute_email_revenue, support.ATTRIBUTE_EMAIL_REVENUE_SQL),
+    (changes.apply_cdc, changes.APPLY_CDC_SQL),
+    (changes.apply_inventory, changes.APPLY_INVENTORY_SQL),
+    (changes.inventory_reorder, changes.INVENTORY_REORDER_SQL),
+    (changes.cdc_extract_drift, changes.CDC_EXTRACT_DRIFT_SQL),
 ]
 
 
