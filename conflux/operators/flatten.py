@@ -215,3 +215,29 @@ PARTNER_SALE_COLUMNS = [
     "commission_gbp", "currency", "sale_status", "channel", "customer_email", "sale_date", "created_at",
     "updated_at", "click_id", "campaign_id", "is_first_purchase",
 ]
+
+
+def flatten_storefront_products(envelopes: DataFrame) -> DataFrame:
+    """Storefront products from GraphQL ``edges[].node``: id, handle, type, status and source."""
+    return envelopes.select(F.explode("edges").alias("edge")).select(
+        F.col("edge.node.id").alias("shopify_id"),
+        F.col("edge.node.handle").alias("handle"),
+        F.col("edge.node.productType").alias("product_type"),
+        F.col("edge.node.status").alias("status"),
+        F.col("edge.node._source").alias("source"),
+    )
+
+
+def flatten_discounts(envelopes: DataFrame) -> DataFrame:
+    """Storefront discount codes from GraphQL ``edges[].node``."""
+    return envelopes.select(F.explode("edges").alias("edge")).select(
+        F.col("edge.node.id").alias("shopify_id"),
+        F.col("edge.node.title").alias("title"),
+        F.col("edge.node.code").alias("code"),
+        F.col("edge.node.status").alias("status"),
+        F.col("edge.node.percentage_off").alias("percentage_off"),
+        F.col("edge.node.usage_count").alias("usage_count"),
+        F.col("edge.node.applies_once_per_customer").alias("applies_once_per_customer"),
+        F.col("edge.node.created_at").alias("created_at"),
+        F.col("edge.node._source").alias("source"),
+    )
