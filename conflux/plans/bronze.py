@@ -354,12 +354,15 @@ def load_audit(spark: SparkSession, root: str, lake: str | None = None) -> DataF
 def attribute_partner_sales(spark: SparkSession, root: str, window_hours: int = 24) -> DataFrame:
     """Each partner sale matched to the nearest earlier order holding the same SKU within the window.
 
-    The range condition becomes an equi-join on (SKU, hour bucket): each sale
-    is copied to the buckets its window covers, so a popular SKU only meets
-    the orders of the same hours.
+    An as-of join keyed by SKU: sales and (order, SKU) rows are ordered by
+    time within (SKU, day), so the best-selling product is spread over its
+    days and no sale is paired with every order of its SKU.
     """
-    rows = partner_sale_rows(landed(spark, root, "partner_sales"), keep=["path", "modified_at"])
-    sales = one_per_key(rows.where(F.col("sale_id").isNotNull()), "sale_id")
+    from conflux.operators.asof import asof_join
+
+    rows = partner_sale_rows(landed(spark, root, "partner_sales", distinct=False), keep=["path", "modified_at"])
+    sales = one_per_key(rows.where(F.col("sale_id").isNotNull()).select(
+        "sale_id", "path", "modified_at", "partner_id", "product_sku", "created_at"), "sale_id")
     sales = sales.select(
         "sale_id", "partner_id", normalize_sku("product_sku").alias("product_sku"),
         parse_iso_instant("created_at").alias("sale_at"),
@@ -367,19 +370,10 @@ def attribute_partner_sales(spark: SparkSession, root: str, window_hours: int =
     lines = read_table(spark, root, "order_lines").select("order_id", normalize_sku("product_sku").alias("product_sku")).where(
         F.col("order_id").isNotNull() & F.col("product_sku").isNotNull()
     ).distinct()
-    orders = read_table(spark, root, "shop_orders").select("order_id", "created_at")
-    cands = lines.join(orders, "order_id").withColumn("bucket", F.floor(F.unix_seconds("created_at") / 3600))
-    hours = F.sequence(
-        F.floor((F.unix_seconds("sale_at") - window_hours * 3600) / 3600), F.floor(F.unix_seconds("sale_at") / 3600)
-    )
-    probes = sales.where(F.col("product_sku").isNotNull() & F.col("sale_at").isNotNull()).withColumn("bucket", F.explode(hours))
-    j = probes.join(cands, ["product_sku", "bucket"]).where(
-        (F.col("created_at") <= F.col("sale_at"))
-        & (F.col("created_at") >= F.col("sale_at") - F.expr(f"INTERVAL {window_hours} HOURS"))
-    )
-    diff = F.unix_micros("sale_at") - F.unix_micros("created_at")
-    best = j.groupBy("sale_id").agg(
-        F.min_by(F.struct("order_id", (diff / 1_000_000).cast("long").alias("seconds_apart")), F.struct(diff, F.col("order_id"))).alias("w")
-    )
-    out = sales.join(best, "sale_id", "left")
-    return out.select("sale_id", "partner_id", "product_sku", F.col("w.order_id").alias("order_id"), F.col("w.seconds_apart").alias("seconds_apart"))
+    orders = read_table(spark, root, "shop_orders").select("order_id", F.col("created_at").alias("order_at"))
+    cands = lines.join(orders, "order_id")
+    m = asof_join(sales, cands, ["product_sku"], "sale_at", "order_at", window_hours * 3600,
+                  inclusive=True, right_tiebreak="order_id")
+    apart = ((F.unix_micros("sale_at") - F.unix_micros("match.order_at")) / 1_000_000).cast("long")
+    return m.select("sale_id", "partner_id", "product_sku", F.col("match.order_id").alias("order_id"),
+                    F.when(F.col("match").isNotNull(), apart).alias("seconds_apart"))

@@ -65,7 +65,9 @@ def stock_status(spark: SparkSession, root: str, as_of: str = "2025-12-01T00:00:
     stock = F.aggregate(F.coalesce("v", F.array().cast(VARIANTS)), F.lit(0).cast("long"),
                         lambda acc, e: acc + F.coalesce(e["stock"], F.lit(0).cast("long")))
     as_of_ts = F.lit(as_of).cast("timestamp")
-    age = F.floor((F.unix_micros(as_of_ts) - F.unix_micros(parse_iso_instant("created_at"))) / F.lit(86_400_000_000)).cast("int")
+    # Whole days, truncated toward zero.
+    micros = F.unix_micros(as_of_ts) - F.unix_micros(parse_iso_instant("created_at"))
+    age = (micros / F.lit(86_400_000_000)).cast("long").cast("int")
     out = p.select("product_sku", stock.alias("stock"), age.alias("age_days"))
     status = (
         F.when(F.col("stock") == 0, "out_of_stock")
