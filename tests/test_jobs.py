@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conflux.plans import bronze, catalog, changes, orders, payments, streams, support, web
 from conflux.streaming import jobs
-from conflux.streaming.sinks import BatchTable
+from conflux.streaming.sinks import BatchTable, latest_rows
 
 
 def rows(df):
@@ -82,3 +82,27 @@ def test_invoices_both_formats(spark, sf001):
 def test_partner_attribution_is_nearest_earlier_order(spark, sf001):
     out = bronze.attribute_partner_sales(spark, sf001).where(F.col("order_id").isNotNull())
     assert out.where((F.col("seconds_apart") < 0) | (F.col("seconds_apart") > 24 * 3600)).count() == 0
+
+
+def test_stream_sessions_across_many_micro_batches(spark, sf001, work):
+    import time
+
+    events = spark.read.parquet(os.path.join(sf001, "web_events.parquet"))
+    bounds = events.approxQuantile("event_timestamp", [0.2, 0.4, 0.6, 0.8], 0.0)
+    edges = [None, *bounds, None]
+    src = f"{work}/web_src"
+    for i in range(5):
+        part = events
+        if edges[i] is not None:
+            part = part.where(F.col("event_timestamp") >= edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("event_timestamp") < edges[i + 1])
+        part.coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)  # later slices get later file times, so the stream reads them in order
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    streams._run(jobs.start_web_sessions(stream, f"{work}/sessions", f"{work}/_checkpoint", trigger=streams.CATCH_UP))
+    cols = ["user_pseudo_id", "session_start", "session_end", "events", "page_views", "purchases"]
+    table = BatchTable(spark, f"{work}/sessions")
+    got = latest_rows(table.read(), ["user_pseudo_id", "session_start"]).select(*cols)
+    assert table.committed() == [0, 1, 2, 3, 4]
+    assert rows(got) == rows(web.sessionize(spark, sf001).select(*cols))

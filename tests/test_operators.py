@@ -122,3 +122,36 @@ def test_quarantine_keeps_every_row(spark, lines):
     b = bad.select("item_id", F.size("reasons").alias("n")).collect()
     assert sorted(g + [r["item_id"] for r in b]) == list(range(len(rows)))
     assert all(r["n"] > 0 for r in b)
+
+
+def test_asof_join_matches_brute_force(spark):
+    import datetime as dt
+
+    from conflux.operators.asof import asof_join
+
+    rng = random.Random(11)
+    base = dt.datetime(2025, 9, 1)
+    lefts, rights = [], []
+    for i in range(150):
+        key = "hot" if i % 3 else rng.choice(["a", "b", None])
+        t = base + dt.timedelta(minutes=rng.choice([0, 60, 600, 1440, 2880]) * rng.randint(0, 12))
+        lefts.append((i, key, t))
+    for j in range(120):
+        key = "hot" if j % 2 else rng.choice(["a", "b", None])
+        t = base + dt.timedelta(minutes=rng.choice([0, 60, 600, 1440, 2880]) * rng.randint(0, 12))
+        rights.append((1000 + j % 40, key, t))  # repeated ids and equal times on purpose
+    L = spark.createDataFrame(lefts, "lid long, k string, lt timestamp")
+    R = spark.createDataFrame(rights, "rid long, k string, rt timestamp")
+    gap = 2 * 86400
+    for inclusive in (True, False):
+        got = {r["lid"]: (r["match"]["rid"] if r["match"] else None)
+               for r in asof_join(L, R, ["k"], "lt", "rt", gap, inclusive, "rid").collect()}
+        want = {}
+        for lid, k, lt in lefts:
+            cands = [(rt, rid) for rid, rk, rt in rights if k is not None and rk == k
+                     and (rt <= lt if inclusive else rt < lt) and (lt - rt).total_seconds() <= gap]
+            want[lid] = None
+            if cands:
+                latest = max(c[0] for c in cands)
+                want[lid] = min(c[1] for c in cands if c[0] == latest)
+        assert got == want
