@@ -20,15 +20,21 @@ def assign_sessions(
     t_micros: str,
     gap_seconds: int = 1800,
     bucket_seconds: int = 86400,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Adds ``session_start`` (epoch microseconds) to every event.
 
     An event starts a new session when its gap to the user's previous event
     is more than ``gap_seconds`` (a gap of exactly that much does not).
+    ``distinct_rows`` drops exact repeated rows first; the events are then
+    hash-partitioned once by (user, bucket), and both the deduplication and
+    the windows reuse that partitioning instead of shuffling twice.
     """
     gap = gap_seconds * 1_000_000
     bucket = F.floor(F.col(t_micros) / F.lit(bucket_seconds * 1_000_000)).cast("long")
     ev = events.withColumn("_b", bucket)
+    if distinct_rows:
+        ev = ev.repartition(user, "_b").dropDuplicates()
     w_in = Window.partitionBy(user, "_b").orderBy(t_micros)
     ev = ev.withColumn("_prev", F.lag(t_micros).over(w_in))
 
