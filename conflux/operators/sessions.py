@@ -46,7 +46,9 @@ def assign_sessions(
     prev = F.coalesce(F.col("_prev"), F.col("_carry_prev"))
     is_start = prev.isNull() | ((F.col(t_micros) - prev) > F.lit(gap))
     ev = ev.withColumn("_start", F.when(is_start, F.col(t_micros)))
-    running = Window.partitionBy(user, "_b").orderBy(t_micros).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame takes in every event with the same time, so events that
+    # tie on time share one session whatever order the sort gave them.
+    running = Window.partitionBy(user, "_b").orderBy(t_micros).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.withColumn("_in_start", F.max("_start").over(running))
 
     starts = ev.groupBy(user, "_b").agg(F.max("_start").alias("_bstart"))
