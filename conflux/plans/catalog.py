@@ -284,3 +284,99 @@ def load_catalog_documents(spark: SparkSession, root: str, since: str | None = N
     cursor = written.agg(F.coalesce(F.max("updated_at"), F.lit(since).cast("timestamp")).alias("cursor"))
     cursor.write.mode("overwrite").parquet(f"{raw}/_cursor/products")
     return written.select(*cat.columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+_LATEST_PRODUCTS_SQL = """
+select * from (select *, row_number() over (partition by product_sku order by extracted_at desc, _id desc) as rn
+               from catalog_products) where rn = 1
+"""
+
+_VARIANTS_TYPE = '[{"colour": "VARCHAR", "sku_variant": "VARCHAR", "price_pence": "VARCHAR", "stock": "BIGINT", "weight_grams": "BIGINT"}]'
+
+EXPLODE_CATALOG_SQL = f"""
+with p as (select product_sku,
+                  case when json_valid(variants) and json_type(variants) = 'ARRAY' then from_json(variants, '{_VARIANTS_TYPE}') end as vs,
+                  coalesce(case when json_valid(images) and json_type(images) = 'ARRAY' then json_array_length(images) end, 0) as image_count,
+                  coalesce(case when json_valid(tags) and json_type(tags) = 'ARRAY' then json_array_length(tags) end, 0) as tag_count
+           from ({_LATEST_PRODUCTS_SQL}))
+select product_sku, i::int as variant_no, vs[i].colour as colour, vs[i].sku_variant as sku_variant,
+       case when regexp_full_match(trim(vs[i].price_pence), '[0-9]+') then try_cast(trim(vs[i].price_pence) as bigint) end as price_pence,
+       vs[i].stock as stock, vs[i].weight_grams as weight_grams, image_count::int as image_count, tag_count::int as tag_count
+from p, unnest(case when coalesce(len(vs), 0) > 0 then range(1, len(vs) + 1) else [null] end) as t(i)
+"""
+
+STOCK_STATUS_SQL = f"""
+with p as (select product_sku,
+                  coalesce(list_sum(list_transform(case when json_valid(variants) and json_type(variants) = 'ARRAY'
+                                                        then from_json(variants, '{_VARIANTS_TYPE}') end,
+                                                   lambda v: coalesce(v.stock, 0))), 0) as stock,
+                  trunc(epoch(timestamptz '2025-12-01 00:00:00+00' - try_cast(created_at as timestamptz)) / 86400)::int as age_days
+           from ({_LATEST_PRODUCTS_SQL}))
+select product_sku, stock::bigint as stock, age_days,
+       case when stock = 0 then 'out_of_stock' when stock < 10 then 'low_stock' when age_days < 14 then 'new' else 'active' end
+         as stock_status
+from p
+"""
+
+UPSERT_CATALOG_SQL = """
+select product_sku,
+""" + ",\n".join(
+    f"       arg_max({c}, (extracted_at, updated_at, _id)) filter (where {c} is not null) as {c}"
+    for c in ["name", "category", "subcategory", "brand", "description", "base_price_pence", "cost_price_pence", "status",
+              "rating", "review_count", "updated_at"]
+) + """,
+       max(extracted_at) as extracted_at
+from catalog_products group by product_sku
+"""
+
+_IMAGE_EVENTS_SQL = """
+select e.* from (
+  select *, row_number() over (partition by e.event_id order by modified_at desc, path desc) as rn
+  from (select path, modified_at, unnest(from_json(content, '{"events": [{"event_id": "VARCHAR", "product_sku": "VARCHAR",
+          "image_format": "VARCHAR", "width_px": "BIGINT", "height_px": "BIGINT"}]}').events) as e
+        from landed_files where source = 'image_events' and json_valid(content))
+  where e.event_id is not null) where rn = 1
+"""
+
+IMAGE_CHECKS_SQL = f"""
+select event_id, product_sku, image_format, coalesce(lower(image_format) in ('jpg', 'jpeg', 'png', 'webp'), false) as format_ok,
+       coalesce(width_px, 0) >= 800 and coalesce(height_px, 0) >= 800 as size_ok,
+       coalesce(lower(image_format) in ('jpg', 'jpeg', 'png', 'webp'), false)
+         and coalesce(width_px, 0) >= 800 and coalesce(height_px, 0) >= 800 as is_valid
+from ({_IMAGE_EVENTS_SQL})
+"""
+
+PRODUCTS_MISSING_IMAGES_SQL = f"""
+with i as (select product_sku, count(*) as n,
+                  bool_or(coalesce(lower(image_format) in ('jpg', 'jpeg', 'png', 'webp'), false)
+                          and coalesce(width_px, 0) >= 800 and coalesce(height_px, 0) >= 800) as ok
+           from ({_IMAGE_EVENTS_SQL}) group by product_sku)
+select s.product_sku, coalesce(i.n, 0) as image_events
+from (select distinct product_sku from catalog_products) s left join i using (product_sku)
+where not coalesce(i.ok, false)
+"""
+
+COMPETITOR_PRICE_GAP_SQL = f"""
+with r as (select r.* from (
+             select *, row_number() over (partition by r.record_id order by modified_at desc, path desc) as rn
+             from (select path, modified_at, unnest(from_json(content, '{{"records": [{{"record_id": "VARCHAR",
+                     "competitor_id": "VARCHAR", "product_sku": "VARCHAR", "price_pence": "VARCHAR", "our_price_pence": "BIGINT"}}]}}').records) as r
+                   from landed_files where source = 'competitor_prices' and json_valid(content))
+             where r.record_id is not null) where rn = 1),
+     c as (select product_sku, case when regexp_full_match(trim(base_price_pence), '[0-9]+') and try_cast(trim(base_price_pence) as bigint) > 0
+                                    then try_cast(trim(base_price_pence) as bigint) end as ours
+           from ({_LATEST_PRODUCTS_SQL})),
+     x as (select record_id, competitor_id,
+                  case when regexp_replace(upper(trim(product_sku)), '_OLD$', '') in ('', 'UNKNOWN') then null
+                       else regexp_replace(upper(trim(product_sku)), '_OLD$', '') end as product_sku,
+                  case when regexp_full_match(trim(price_pence), '[0-9]+') then try_cast(trim(price_pence) as bigint)
+                       when regexp_full_match(regexp_replace(trim(price_pence), '^£', ''), '([0-9]+\\.[0-9]*|\\.[0-9]+)')
+                       then round(try_cast(regexp_replace(trim(price_pence), '^£', '') as decimal(30, 8)) * 100, 0)::bigint end
+                    as their_price_pence,
+                  our_price_pence as quoted from r)
+select x.record_id, x.competitor_id, x.product_sku, x.their_price_pence, c.ours as our_price_pence,
+       round((x.their_price_pence - c.ours) / c.ours * 100, 2) as gap_pct, x.quoted = c.ours as quoted_matches
+from x left join c on x.product_sku = c.product_sku
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conflux.plans import changes, ops, order_events, orders, payments, support, web
+from conflux.plans import catalog, changes, ops, order_events, orders, payments, support, web
 from oracle import compare, duck
 
 CASES = [
@@ -51,6 +51,12 @@ CASES = [
     (changes.apply_inventory, changes.APPLY_INVENTORY_SQL),
     (changes.inventory_reorder, changes.INVENTORY_REORDER_SQL),
     (changes.cdc_extract_drift, changes.CDC_EXTRACT_DRIFT_SQL),
+    (catalog.explode_catalog, catalog.EXPLODE_CATALOG_SQL),
+    (catalog.stock_status, catalog.STOCK_STATUS_SQL),
+    (catalog.upsert_catalog, catalog.UPSERT_CATALOG_SQL),
+    (catalog.image_checks, catalog.IMAGE_CHECKS_SQL),
+    (catalog.products_missing_images, catalog.PRODUCTS_MISSING_IMAGES_SQL),
+    (catalog.competitor_price_gap, catalog.COMPETITOR_PRICE_GAP_SQL),
 ]
 
 
