@@ -608,3 +608,26 @@ select order_id, customer_id, status, currency, total_amount_pence, lines_total_
        created_at
 from c
 """
+
+CUSTOMER_360_SQL = """
+with o as (select customer_id, count(*) as orders,
+                  sum(total_amount_pence) filter (where lower(trim(order_status)) in ('shipped', 'delivered')
+                                                    and total_amount_pence > 0 and total_amount_pence < 999999999) as revenue_pence,
+                  min(created_at) as first_order_at, max(created_at) as last_order_at
+           from shop_orders where customer_id is not null group by customer_id),
+     f as (select o.customer_id, count(*) as failed_payments from payments p join shop_orders o using (order_id)
+           where lower(trim(p.payment_status)) = 'failed' group by o.customer_id),
+     t as (select r.customer_id, count(distinct r.ticket_id) as tickets
+           from (select unnest(from_json(content, '{"records": [{"record_type": "VARCHAR", "ticket_id": "VARCHAR", "customer_id": "BIGINT"}]}').records) as r
+                 from landed_files where source = 'reviews_tickets' and json_valid(content))
+           where r.record_type = 'ticket' and r.ticket_id is not null group by r.customer_id),
+     e as (select e.customer_id, count(distinct e.message_id) as emails_opened
+           from (select unnest(from_json(content, '{"events": [{"message_id": "VARCHAR", "customer_id": "BIGINT", "engagement": {"opened": "BOOLEAN"}}]}').events) as e
+                 from landed_files where source = 'email_events' and json_valid(content))
+           where e.engagement.opened and e.message_id is not null group by e.customer_id)
+select c.customer_id, coalesce(o.orders, 0) as orders, coalesce(o.revenue_pence, 0)::bigint as revenue_pence,
+       o.first_order_at, o.last_order_at, coalesce(f.failed_payments, 0) as failed_payments,
+       coalesce(t.tickets, 0) as tickets, coalesce(e.emails_opened, 0) as emails_opened
+from shop_customers c left join o using (customer_id) left join f using (customer_id)
+     left join t using (customer_id) left join e using (customer_id)
+"""

@@ -57,6 +57,8 @@ CASES = [
     (catalog.image_checks, catalog.IMAGE_CHECKS_SQL),
     (catalog.products_missing_images, catalog.PRODUCTS_MISSING_IMAGES_SQL),
     (catalog.competitor_price_gap, catalog.COMPETITOR_PRICE_GAP_SQL),
+    (payments.validate_counts, payments.VALIDATE_COUNTS_SQL),
+    (orders.customer_360, orders.CUSTOMER_360_SQL),
 ]
 
 
