@@ -85,15 +85,26 @@ def lifecycle_violations(spark: SparkSession, root: str) -> DataFrame:
 def pack_envelopes(spark: SparkSession, root: str, max_records: int = 1000) -> DataFrame:
     """Order events grouped into hourly envelopes of at most ``max_records`` ordered records.
 
-    Rows are numbered within their hour, cut into envelopes, and each
-    envelope (bounded by ``max_records``) is collected and sorted.
+    Each event's position within its hour is its position within its second
+    plus the number of events in the hour's earlier seconds, taken from a
+    per-second count table (at most 3,600 rows an hour).  So a busy hour is
+    numbered by many tasks, not one; each envelope, bounded by
+    ``max_records``, is then collected and sorted.
     """
     events = timed_events(spark, root).select(
         "message_id", "event_type", "order_id", "event_time", "received_at", "is_duplicate"
     )
-    once = first_received(events).withColumn("hour", F.date_trunc("hour", "event_time"))
-    w = Window.partitionBy("hour").orderBy("event_time", "message_id")
-    numbered = once.withColumn("seq", ((F.row_number().over(w) - 1) / max_records).cast("int") + 1)
+    once = first_received(events).withColumn("hour", F.date_trunc("hour", "event_time")).withColumn(
+        "_sec", F.date_trunc("second", "event_time")
+    )
+    within = Window.partitionBy("hour", "_sec").orderBy("event_time", "message_id")
+    numbered = once.withColumn("_pos", F.row_number().over(within))
+    per_second = once.groupBy("hour", "_sec").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("hour").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_second.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    numbered = numbered.join(offsets, ["hour", "_sec"])
+    position = F.col("_before") + F.col("_pos")
+    numbered = numbered.withColumn("seq", ((position - 1) / max_records).cast("int") + 1)
     record = F.struct("message_id", "event_type", "order_id", "event_time")
     packed = numbered.groupBy("hour", "seq").agg(
         F.sort_array(F.collect_list(F.struct("event_time", "message_id", record.alias("rec")))).alias("_sorted")

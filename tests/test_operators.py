@@ -155,3 +155,20 @@ def test_asof_join_matches_brute_force(spark):
                 latest = max(c[0] for c in cands)
                 want[lid] = min(c[1] for c in cands if c[0] == latest)
         assert got == want
+
+
+def test_pack_envelopes_cut_in_order(spark, sf001):
+    from conflux.plans.order_events import pack_envelopes, timed_events
+
+    small = pack_envelopes(spark, sf001, max_records=3).collect()
+    by_hour = {}
+    for r in small:
+        by_hour.setdefault(r["hour"], []).append(r)
+    for hour, envs in by_hour.items():
+        envs.sort(key=lambda r: r["seq"])
+        assert [e["seq"] for e in envs] == list(range(1, len(envs) + 1))
+        assert all(e["count"] == 3 for e in envs[:-1]) and 1 <= envs[-1]["count"] <= 3
+        flat = [(x["event_time"], x["message_id"]) for e in envs for x in e["records"]]
+        assert flat == sorted(flat)
+    n = timed_events(spark, sf001).select("message_id").distinct().count()
+    assert sum(r["count"] for r in small) == n
