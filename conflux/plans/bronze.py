@@ -377,3 +377,76 @@ def attribute_partner_sales(spark: SparkSession, root: str, window_hours: int =
     apart = ((F.unix_micros("sale_at") - F.unix_micros("match.order_at")) / 1_000_000).cast("long")
     return m.select("sale_id", "partner_id", "product_sku", F.col("match.order_id").alias("order_id"),
                     F.when(F.col("match").isNotNull(), apart).alias("seconds_apart"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+def _records_sql(source: str, array: str, fields: dict[str, str]) -> str:
+    spec = ", ".join(f'"{k}": "{v}"' for k, v in fields.items())
+    return f"""select r.* from (select unnest(from_json(content, '{{"{array}": [{{{spec}}}]}}').{array}) as r
+               from (select distinct on (path, modified_at) * from landed_files where source = '{source}')
+               where json_valid(content))"""
+
+
+BRONZE_LOAD_EMAIL_EVENTS_SQL = f"""
+select message_id, event_type, sent_at, delivered_at, delivery_status, customer_id, order_id, recipient, sender, subject,
+       ses_message_id, ses_region, sending_account_id, configuration_set, bounce.bounce_type as bounce_type,
+       bounce.bounce_subtype as bounce_subtype, bounce.bounced_at as bounced_at, bounce.status as bounce_status,
+       complaint.complaint_type as complaint_type, complaint.complained_at as complained_at,
+       complaint.feedback_id as complaint_feedback_id, engagement.clicked as clicked, engagement.opened as opened,
+       engagement.unsubscribed as unsubscribed
+from ({_records_sql('email_events', 'events', {
+    'message_id': 'VARCHAR', 'event_type': 'VARCHAR', 'sent_at': 'VARCHAR', 'delivered_at': 'VARCHAR',
+    'delivery_status': 'VARCHAR', 'customer_id': 'BIGINT', 'order_id': 'BIGINT', 'recipient': 'VARCHAR', 'sender': 'VARCHAR',
+    'subject': 'VARCHAR', 'ses_message_id': 'VARCHAR', 'ses_region': 'VARCHAR', 'sending_account_id': 'VARCHAR',
+    'configuration_set': 'VARCHAR'}).replace('"configuration_set": "VARCHAR"', '"configuration_set": "VARCHAR", "bounce": {"bounce_type": "VARCHAR", "bounce_subtype": "VARCHAR", "bounced_at": "VARCHAR", "status": "VARCHAR"}, "complaint": {"complaint_type": "VARCHAR", "complained_at": "VARCHAR", "feedback_id": "VARCHAR"}, "engagement": {"opened": "BOOLEAN", "clicked": "BOOLEAN", "unsubscribed": "BOOLEAN"}')})
+"""
+
+BRONZE_LOAD_COMPETITOR_PRICES_SQL = f"""
+select product_sku, product_title, our_price_pence, competitor_id, competitor_name, competitor_domain, competitor_sku,
+       price_pence, currency, availability, promo_active, scraped_at, _source as source
+from ({_records_sql('competitor_prices', 'records', {
+    'product_sku': 'VARCHAR', 'product_title': 'VARCHAR', 'our_price_pence': 'BIGINT', 'competitor_id': 'VARCHAR',
+    'competitor_name': 'VARCHAR', 'competitor_domain': 'VARCHAR', 'competitor_sku': 'VARCHAR', 'price_pence': 'VARCHAR',
+    'currency': 'VARCHAR', 'availability': 'VARCHAR', 'promo_active': 'BOOLEAN', 'scraped_at': 'VARCHAR', '_source': 'VARCHAR'})})
+"""
+
+BRONZE_LOAD_IMAGE_EVENTS_SQL = f"""
+select event_id, event_type, event_source, event_time, product_sku, image_format, image_position, colour_space, dpi,
+       height_px, width_px, compression_ratio, has_alpha, has_white_background
+from ({_records_sql('image_events', 'events', {
+    'event_id': 'VARCHAR', 'event_type': 'VARCHAR', 'event_source': 'VARCHAR', 'event_time': 'VARCHAR',
+    'product_sku': 'VARCHAR', 'image_format': 'VARCHAR', 'image_position': 'VARCHAR', 'colour_space': 'VARCHAR',
+    'dpi': 'BIGINT', 'height_px': 'BIGINT', 'width_px': 'BIGINT', 'compression_ratio': 'DOUBLE', 'has_alpha': 'BOOLEAN',
+    'has_white_background': 'BOOLEAN'})})
+"""
+
+BRONZE_LOAD_REVIEWS_TICKETS_SQL = f"""
+select coalesce(review_id, ticket_id) as record_id, record_type, order_id, customer_id, product_sku, rating,
+       case when record_type = 'review' then title else coalesce(subject, title) end as title, body, helpful_votes,
+       verified_purchase, status, priority, category, channel, agent_id, created_at, resolved_at, _source as source
+from ({_records_sql('reviews_tickets', 'records', {
+    'record_type': 'VARCHAR', 'review_id': 'VARCHAR', 'ticket_id': 'VARCHAR', 'order_id': 'BIGINT', 'customer_id': 'BIGINT',
+    'product_sku': 'VARCHAR', 'rating': 'INTEGER', 'title': 'VARCHAR', 'subject': 'VARCHAR', 'body': 'VARCHAR',
+    'helpful_votes': 'INTEGER', 'verified_purchase': 'BOOLEAN', 'status': 'VARCHAR', 'priority': 'VARCHAR',
+    'category': 'VARCHAR', 'channel': 'VARCHAR', 'agent_id': 'VARCHAR', 'created_at': 'VARCHAR', 'resolved_at': 'VARCHAR',
+    '_source': 'VARCHAR'})})
+"""
+
+BRONZE_LOAD_SHIPMENTS_SQL = """
+select shipment_id, order_id, carrier, service, source, created_at, shipped_at, delivered_at, estimated_delivery, label_url,
+       shipping_address.city as shipping_city, shipping_address.country as shipping_country
+from shipments
+"""
+
+BRONZE_LOAD_PARTNER_SALES_SQL = """
+with l as (select path, unnest(string_split(content, chr(10))) as line
+           from (select distinct on (path, modified_at) * from landed_files where source = 'partner_sales'))
+select r.*, nullif(regexp_extract(path, '\\.(parquet|avro)$', 1), '') as file_format
+from (select path, from_json(line, '{"partner_id": "VARCHAR", "partner_name": "VARCHAR", "partner_type": "VARCHAR",
+        "sale_id": "VARCHAR", "product_sku": "VARCHAR", "sale_amount_gbp": "DOUBLE", "commission_gbp": "DOUBLE",
+        "currency": "VARCHAR", "sale_status": "VARCHAR", "channel": "VARCHAR", "customer_email": "VARCHAR",
+        "sale_date": "VARCHAR", "created_at": "VARCHAR", "updated_at": "VARCHAR", "click_id": "VARCHAR",
+        "campaign_id": "VARCHAR", "is_first_purchase": "BOOLEAN"}') as r
+      from l where trim(line) <> '' and json_valid(line))
+"""

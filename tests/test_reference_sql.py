@@ -2,7 +2,7 @@
 
 import pytest
 
-from conflux.plans import catalog, changes, ops, order_events, orders, payments, support, web
+from conflux.plans import bronze, catalog, changes, ops, order_events, orders, payments, support, web
 from oracle import compare, duck
 
 CASES = [
@@ -59,6 +59,14 @@ CASES = [
     (catalog.competitor_price_gap, catalog.COMPETITOR_PRICE_GAP_SQL),
     (payments.validate_counts, payments.VALIDATE_COUNTS_SQL),
     (orders.customer_360, orders.CUSTOMER_360_SQL),
+    (payments.bronze_load_charges, payments.BRONZE_LOAD_CHARGES_SQL),
+    (web.bronze_load_web_events, web.BRONZE_LOAD_WEB_EVENTS_SQL),
+    (bronze.bronze_load_shipments, bronze.BRONZE_LOAD_SHIPMENTS_SQL),
+    (bronze.bronze_load_email_events, bronze.BRONZE_LOAD_EMAIL_EVENTS_SQL),
+    (bronze.bronze_load_reviews_tickets, bronze.BRONZE_LOAD_REVIEWS_TICKETS_SQL),
+    (bronze.bronze_load_competitor_prices, bronze.BRONZE_LOAD_COMPETITOR_PRICES_SQL),
+    (bronze.bronze_load_image_events, bronze.BRONZE_LOAD_IMAGE_EVENTS_SQL),
+    (bronze.bronze_load_partner_sales, bronze.BRONZE_LOAD_PARTNER_SALES_SQL),
 ]
 
 
