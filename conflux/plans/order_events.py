@@ -154,3 +154,11 @@ select * from p where from_status is not null and from_status || '>' || to_statu
   ('created>confirmed', 'created>cancelled', 'created>failed', 'confirmed>processing', 'confirmed>shipped',
    'confirmed>cancelled', 'processing>shipped', 'processing>cancelled', 'shipped>delivered', 'delivered>refunded')
 """
+
+STREAM_ORDER_EVENTS_SQL = f"""
+select message_id, event_type, event_time, order_id, customer_id, order_status, amount_pence, currency, received_at from (
+  select *, row_number() over (partition by message_id order by received_at, is_duplicate) as rn
+  from (select *, {_EVENT_TIME_SQL} as event_time from order_events)
+  where message_id is not null and order_id is not null and event_type is not null and event_time is not null
+    and event_time <= received_at + interval 5 minute) where rn = 1
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conflux.plans import bronze, catalog, changes, ops, order_events, orders, payments, support, web
+from conflux.plans import bronze, catalog, changes, ops, order_events, orders, payments, streams, support, web
 from oracle import compare, duck
 
 CASES = [
@@ -67,6 +67,11 @@ CASES = [
     (bronze.bronze_load_competitor_prices, bronze.BRONZE_LOAD_COMPETITOR_PRICES_SQL),
     (bronze.bronze_load_image_events, bronze.BRONZE_LOAD_IMAGE_EVENTS_SQL),
     (bronze.bronze_load_partner_sales, bronze.BRONZE_LOAD_PARTNER_SALES_SQL),
+    (streams.stream_sensor_windows, ops.STREAM_SENSOR_WINDOWS_SQL),
+    (streams.stream_order_events, order_events.STREAM_ORDER_EVENTS_SQL),
+    (streams.stream_sessionize_web, web.STREAM_SESSIONIZE_WEB_SQL),
+    (streams.stream_land_files, web.STREAM_LAND_FILES_SQL),
+    (streams.stream_apply_cdc, changes.APPLY_CDC_SQL),
 ]
 
 
