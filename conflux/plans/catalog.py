@@ -380,3 +380,20 @@ select x.record_id, x.competitor_id, x.product_sku, x.their_price_pence, c.ours
        round((x.their_price_pence - c.ours) / c.ours * 100, 2) as gap_pct, x.quoted = c.ours as quoted_matches
 from x left join c on x.product_sku = c.product_sku
 """
+
+PRICE_HISTORY_SQL = r"""
+with r as (select product_sku,
+                  case when regexp_full_match(trim(base_price_pence), '[0-9]+') then try_cast(trim(base_price_pence) as bigint)
+                       when regexp_full_match(trim(base_price_pence), '([0-9]+\.[0-9]*|\.[0-9]+)')
+                       then round(try_cast(trim(base_price_pence) as decimal(30, 8)) * 100, 0)::bigint end as price,
+                  try_cast(updated_at as timestamptz) as ts
+           from catalog_products),
+     h as (select md5(product_sku || ':' || strftime(ts::date, '%Y-%m-%d') || ':' || price::varchar) as history_id,
+                  product_sku, ts::date as change_date, price as price_pence, ts
+           from r where price is not null and ts is not null),
+     g as (select history_id, first(product_sku) as product_sku, first(change_date) as change_date,
+                  first(price_pence) as price_pence, min(ts) as first_ts from h group by history_id)
+select history_id, product_sku, change_date, price_pence,
+       lag(price_pence) over (partition by product_sku order by first_ts, history_id) as previous_price_pence
+from g
+"""

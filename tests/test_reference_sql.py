@@ -72,6 +72,10 @@ CASES = [
     (streams.stream_sessionize_web, web.STREAM_SESSIONIZE_WEB_SQL),
     (streams.stream_land_files, web.STREAM_LAND_FILES_SQL),
     (streams.stream_apply_cdc, changes.APPLY_CDC_SQL),
+    (web.pivot_event_params, web.PIVOT_EVENT_PARAMS_SQL),
+    (support.check_cross_field, support.CHECK_CROSS_FIELD_SQL),
+    (catalog.price_history, catalog.PRICE_HISTORY_SQL),
+    (ops.ingest_app_logs, ops.INGEST_APP_LOGS_SQL),
 ]
 
 
