@@ -106,3 +106,19 @@ def test_stream_sessions_across_many_micro_batches(spark, sf001, work):
     got = latest_rows(table.read(), ["user_pseudo_id", "session_start"]).select(*cols)
     assert table.committed() == [0, 1, 2, 3, 4]
     assert rows(got) == rows(web.sessionize(spark, sf001).select(*cols))
+
+
+def test_stream_cdc_snapshots_keep_the_same_state(spark, sf001, work):
+    import time
+
+    changes_df = spark.read.parquet(os.path.join(sf001, "row_changes.parquet"))
+    src = f"{work}/cdc_src"
+    parts = 7
+    for i in range(parts):
+        changes_df.where(F.pmod(F.col("offset"), F.lit(parts)) == i).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)  # one file per micro-batch, read in order of writing
+    stream = spark.readStream.schema(changes_df.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    streams._run(jobs.start_apply_cdc(stream, f"{work}/state", f"{work}/dead", f"{work}/_ck",
+                                      trigger=streams.CATCH_UP, compact_every=3))
+    assert BatchTable(spark, f"{work}/state_snapshots").committed() == [3, 6]
+    assert rows(jobs.read_cdc_state(spark, f"{work}/state")) == rows(changes.apply_cdc(spark, sf001))
