@@ -57,27 +57,50 @@ def parse_timestamps(spark: SparkSession, root: str, as_of: str = "2025-12-01T00
     )
 
 
-def lifecycle_violations(spark: SparkSession, root: str) -> DataFrame:
+def lifecycle_violations(spark: SparkSession, root: str, bucket: str = "day") -> DataFrame:
     """Impossible consecutive status changes per order, such as a cancellation after shipping.
 
-    Each order's history is a few messages, so one window per order is small.
+    Runs of equal statuses collapse to their first event.  Ordering happens
+    within (order, day) windows; a small per-day table carries the previous
+    day's last status and run start forward, so even an order with a very
+    long history is spread over many tasks.
     """
     events = timed_events(spark, root).where(F.col("event_type").isNotNull()).select(
         "message_id", "order_id", "event_type", "event_time", "received_at", "is_duplicate"
     )
     once = first_received(events).withColumn("status", F.regexp_extract("event_type", r"^order\.(.*)$", 1))
-    w = Window.partitionBy("order_id").orderBy("event_time", "received_at", "message_id")
-    runs = once.withColumn("_prev", F.lag("status").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("status"))
+    once = once.withColumn("_b", F.date_trunc(bucket, "event_time")).withColumn(
+        "_k", F.struct("event_time", "received_at", "message_id")
     )
-    pairs = runs.select(
+    order = ["event_time", "received_at", "message_id"]
+    w = Window.partitionBy("order_id", "_b").orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_day = Window.partitionBy("order_id").orderBy("_b")
+
+    ev = once.withColumn("_prev_in", F.lag("status").over(w)).withColumn("_first_in", F.row_number().over(w) == 1)
+    days = ev.groupBy("order_id", "_b").agg(F.max_by("status", "_k").alias("_last_status"))
+    days = days.withColumn("_carry_status", F.lag("_last_status").over(by_day)).drop("_last_status")
+    ev = ev.join(days, ["order_id", "_b"])
+    prev = F.when(F.col("_first_in"), F.col("_carry_status")).otherwise(F.col("_prev_in"))
+    ev = ev.withColumn("_prev", prev).withColumn("_change", F.col("_prev").isNull() | (F.col("_prev") != F.col("status")))
+    ev = ev.withColumn("_run_in", F.max(F.when(F.col("_change"), F.col("_k"))).over(running))
+
+    changes_per_day = ev.groupBy("order_id", "_b").agg(F.max(F.when(F.col("_change"), F.col("_k"))).alias("_last_run"))
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    changes_per_day = changes_per_day.withColumn("_carry_run", F.max("_last_run").over(earlier)).drop("_last_run")
+    ev = ev.join(changes_per_day, ["order_id", "_b"])
+    run_start = F.coalesce(F.col("_run_in"), F.col("_carry_run"))
+    ev = ev.withColumn("_run", run_start).withColumn(
+        "_prev_run", F.when(F.col("_first_in"), F.col("_carry_run")).otherwise(F.lag("_run").over(w))
+    )
+    pairs = ev.where(F.col("_change") & F.col("_prev").isNotNull()).select(
         "order_id",
-        F.lag("status").over(w).alias("from_status"),
+        F.col("_prev").alias("from_status"),
         F.col("status").alias("to_status"),
-        F.lag("event_time").over(w).alias("from_time"),
+        F.col("_prev_run.event_time").alias("from_time"),
         F.col("event_time").alias("to_time"),
         F.col("message_id").alias("to_message_id"),
-    ).where(F.col("from_status").isNotNull())
+    )
     allowed = [f"{a}>{b}" for a, b in ALLOWED_TRANSITIONS]
     return pairs.where(~F.concat_ws(">", "from_status", "to_status").isin(allowed))
 

@@ -93,3 +93,10 @@ ODD_CASES = [c for c in CASES if c[0] is not ops.carrier_performance]
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     extra, missing = compare(job(spark, odd), duck(odd), sql)
     assert not extra and not missing, (extra[:3], missing[:3])
+
+
+@pytest.mark.parametrize("bucket", ["hour", "minute"])
+def test_lifecycle_violations_independent_of_bucket(spark, sf001, bucket):
+    job = order_events.lifecycle_violations(spark, sf001, bucket=bucket)
+    extra, missing = compare(job, duck(sf001), order_events.LIFECYCLE_VIOLATIONS_SQL)
+    assert not extra and not missing
