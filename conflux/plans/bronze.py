@@ -36,7 +36,7 @@ from conflux.operators.incremental import (
 )
 from conflux.plans.support import invoice_rows
 from conflux.session import scratch_dir
-from conflux.sources.feeds import PARTNER_SALE, decode_envelope, feed_records, one_per_key
+from conflux.sources.feeds import PARTNER_SALE, feed_records, one_per_key
 from conflux.sources.tables import landed, read_table
 
 

@@ -15,7 +15,7 @@ from conflux.operators.quality import (
     with_reasons,
 )
 from conflux.session import scratch_dir
-from conflux.sources.feeds import feed_records, one_per_key
+from conflux.sources.feeds import feed_records
 from conflux.sources.tables import landed, read_table
 
 # Exchange rates to pounds used when the caller supplies none.
