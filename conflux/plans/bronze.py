@@ -35,7 +35,7 @@ from conflux.operators.incremental import (
     read_bronze,
 )
 from conflux.plans.support import invoice_rows
-from conflux.session import scratch_dir
+from conflux.session import job, scratch_dir
 from conflux.sources.feeds import PARTNER_SALE, feed_records, one_per_key
 from conflux.sources.tables import landed, read_table
 
@@ -53,24 +53,28 @@ def _load_landed(spark: SparkSession, root: str, lake: str | None, source: str,
     return out if out is not None else transform(files.limit(0))
 
 
+@job
 def bronze_load_email_events(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Hourly email envelopes flattened with bounce, complaint and engagement lifted."""
     return _load_landed(spark, root, lake, "email_events", "email_events",
                         lambda f: flatten_email_events(feed_records(f, "email_events", [])))
 
 
+@job
 def bronze_load_reviews_tickets(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Daily review and ticket envelopes in one support-record table."""
     return _load_landed(spark, root, lake, "reviews_tickets", "support_records",
                         lambda f: flatten_support_records(feed_records(f, "reviews_tickets", [])))
 
 
+@job
 def bronze_load_competitor_prices(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Daily competitor price scrapes, price text and scrape time kept."""
     return _load_landed(spark, root, lake, "competitor_prices", "competitor_prices",
                         lambda f: flatten_competitor_prices(feed_records(f, "competitor_prices", [])))
 
 
+@job
 def bronze_load_image_events(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Hourly image processing events; absent size fields become nulls."""
     return _load_landed(spark, root, lake, "image_events", "image_events",
@@ -87,6 +91,7 @@ def partner_sale_rows(files: DataFrame, keep: list[str] | tuple = ()) -> DataFra
     )
 
 
+@job
 def bronze_load_partner_sales(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Partner sales from Parquet and Avro deliveries in one bronze table."""
     return _load_landed(spark, root, lake, "partner_sales", "partner_sales", partner_sale_rows)
@@ -104,6 +109,7 @@ def supplier_catalog_rows(files: DataFrame) -> DataFrame:
     )
 
 
+@job
 def bronze_load_supplier_catalog(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Supplier drops of every header layout and encoding in one catalog table.
 
@@ -113,6 +119,7 @@ def bronze_load_supplier_catalog(spark: SparkSession, root: str, lake: str | Non
     return _load_landed(spark, root, lake, "supplier_files", "supplier_catalog", supplier_catalog_rows, ["csv"])
 
 
+@job
 def bronze_load_invoices(spark: SparkSession, root: str, lake: str | None = None, dedupe: bool = False) -> DataFrame:
     """Invoices from JSON envelopes and XML exports in one typed table.
 
@@ -148,6 +155,7 @@ def bronze_load_invoices(spark: SparkSession, root: str, lake: str | None = None
     return out
 
 
+@job
 def bronze_load_shipments(spark: SparkSession, root: str, since: str | None = None, lake: str | None = None) -> DataFrame:
     """Shipment snapshots fetched after the last loaded day (``since``, yyyy-MM-dd)."""
     lake = lake or scratch_dir(spark, "lake")
@@ -172,6 +180,7 @@ OLTP_ENTITIES = [
 ]
 
 
+@job
 def extract_oltp_incremental(spark: SparkSession, root: str, since: dict[str, str] | None = None,
                              raw: str | None = None, dry_run: bool = False, source: str = "shop_db") -> DataFrame:
     """Extract the relational tables in full or past a change cursor into the raw zone.
@@ -286,6 +295,7 @@ MANIFEST = T.StructType([
 ])
 
 
+@job
 def land_file_drops(spark: SparkSession, root: str, raw: str | None = None, manifest: DataFrame | None = None) -> DataFrame:
     """Copy newly dropped files unchanged into the raw zone under partitioned keys.
 
@@ -316,6 +326,7 @@ def land_file_drops(spark: SparkSession, root: str, raw: str | None = None, mani
 # ---------------------------------------------------------------- audit
 
 
+@job
 def load_audit(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Loads four feeds into one lake, then checks each bronze table against the load history.
 
@@ -351,6 +362,7 @@ def load_audit(spark: SparkSession, root: str, lake: str | None = None) -> DataF
 # ---------------------------------------------------------------- partner attribution
 
 
+@job
 def attribute_partner_sales(spark: SparkSession, root: str, window_hours: int = 24) -> DataFrame:
     """Each partner sale matched to the nearest earlier order holding the same SKU within the window.
 

@@ -11,7 +11,7 @@ from conflux.functions.money import pounds_text_to_pence, price_text_to_pence
 from conflux.functions.times import parse_iso_instant
 from conflux.operators.delimited import supplier_rows
 from conflux.plans.orders import catalog_prices
-from conflux.session import scratch_dir
+from conflux.session import job, scratch_dir
 from conflux.sources.feeds import feed_records, latest_per_key, one_per_key
 from conflux.sources.tables import landed, read_table
 
@@ -36,6 +36,7 @@ def latest_products(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(cat, ["product_sku"], ["extracted_at", "_id"])
 
 
+@job
 def explode_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per product variant from the serialized variant list (one null row when none)."""
     p = latest_products(spark, root).select(
@@ -59,6 +60,7 @@ def explode_catalog(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def stock_status(spark: SparkSession, root: str, as_of: str = "2025-12-01T00:00:00Z") -> DataFrame:
     """Out of stock, low stock, new or active per product, from variant stock and age."""
     p = latest_products(spark, root).select("product_sku", F.from_json("variants", VARIANTS).alias("v"), "created_at")
@@ -84,6 +86,7 @@ UPSERT_FIELDS = [
 ]
 
 
+@job
 def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Successive extracts folded into one current row per product.
 
@@ -98,6 +101,7 @@ def upsert_catalog(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def price_history(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Idempotent price history keyed by MD5 of SKU, day and price, with the previous price.
 
@@ -145,6 +149,7 @@ def quoted_price_to_pence(col) -> "F.Column":
     return price_text_to_pence(col, allow_pound_sign=True)
 
 
+@job
 def competitor_price_gap(spark: SparkSession, root: str) -> DataFrame:
     """Each competitor price's gap to our catalog price, and whether the scraper quoted ours right."""
     records = feed_records(landed(spark, root, "competitor_prices", distinct=False), "competitor_prices").select(
@@ -182,6 +187,7 @@ def _image_flags(df: DataFrame) -> DataFrame:
     return df.withColumn("format_ok", fmt_ok).withColumn("size_ok", size_ok).withColumn("is_valid", fmt_ok & size_ok)
 
 
+@job
 def image_checks(spark: SparkSession, root: str) -> DataFrame:
     """Accepted format and minimum 800-pixel sides for each product image event."""
     return _image_flags(image_events(spark, root)).select(
@@ -189,6 +195,7 @@ def image_checks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def products_missing_images(spark: SparkSession, root: str) -> DataFrame:
     """Catalog products without a single valid image event."""
     skus = read_table(spark, root, "catalog_products").select("product_sku").distinct()
@@ -209,6 +216,7 @@ def _clean_cost(col) -> "F.Column":
     return F.regexp_replace(F.regexp_replace(strip(col), "^£", ""), ",", "")
 
 
+@job
 def supplier_margin(spark: SparkSession, root: str) -> DataFrame:
     """Each supplier's latest unit cost against our retail price per SKU."""
     rows = supplier_rows(_supplier_files(spark, root))
@@ -234,6 +242,7 @@ def supplier_margin(spark: SparkSession, root: str) -> DataFrame:
 TEXT_PRICES = ["poa", "tbc", "n/a", "free"]
 
 
+@job
 def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Supplier cost and stock text turned into numbers, with a reason for each unusable value."""
     rows = supplier_rows(_supplier_files(spark, root))
@@ -266,6 +275,7 @@ def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def load_catalog_documents(spark: SparkSession, root: str, since: str | None = None, raw: str | None = None) -> DataFrame:
     """Product documents changed after ``since``, with text times parsed, written to raw storage.
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from conflux.functions.keys import normalize_sku, strip
 from conflux.operators.changes import current_state, decode_changes, latest_changes
+from conflux.session import job
 from conflux.sources.tables import read_table
 
 
+@job
 def apply_cdc(spark: SparkSession, root: str) -> DataFrame:
     """Current orders and inventory rebuilt from the change stream."""
     return current_state(decode_changes(read_table(spark, root, "row_changes")))
@@ -43,6 +45,7 @@ def _inventory_after_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def apply_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Units sold applied to every warehouse row of the SKU: available falls (not below 0), reserved rises."""
     j = _inventory_after_sales(spark, root)
@@ -53,6 +56,7 @@ def apply_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def inventory_reorder(spark: SparkSession, root: str) -> DataFrame:
     """Inventory rows at or below their reorder threshold after sales, with the quantity to order."""
     j = _inventory_after_sales(spark, root)
@@ -65,6 +69,7 @@ def inventory_reorder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def cdc_extract_drift(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose state rebuilt from changes differs from the relational extract."""
     changes = read_table(spark, root, "row_changes").where(F.col("topic").endswith("orders"))

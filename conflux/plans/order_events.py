@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conflux.functions.times import event_ts_format, parse_event_ts
 from conflux.plans.payments import first_received
+from conflux.session import job
 from conflux.sources.feeds import latest_per_key
 from conflux.sources.tables import read_table
 
@@ -35,6 +36,7 @@ def timed_events(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
     """One row per order: its latest event (ties: later arrival, then larger message id).
 
@@ -46,6 +48,7 @@ def dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(events, ["order_id"], ["event_time", "received_at", "message_id"])
 
 
+@job
 def parse_timestamps(spark: SparkSession, root: str, as_of: str = "2025-12-01T00:00:00Z") -> DataFrame:
     """Mixed-format event times parsed to UTC, with their format and a future flag."""
     events = read_table(spark, root, "order_events")
@@ -57,6 +60,7 @@ def parse_timestamps(spark: SparkSession, root: str, as_of: str = "2025-12-01T00
     )
 
 
+@job
 def lifecycle_violations(spark: SparkSession, root: str, bucket: str = "day") -> DataFrame:
     """Impossible consecutive status changes per order, such as a cancellation after shipping.
 
@@ -105,6 +109,7 @@ def lifecycle_violations(spark: SparkSession, root: str, bucket: str = "day") ->
     return pairs.where(~F.concat_ws(">", "from_status", "to_status").isin(allowed))
 
 
+@job
 def pack_envelopes(spark: SparkSession, root: str, max_records: int = 1000) -> DataFrame:
     """Order events grouped into hourly envelopes of at most ``max_records`` ordered records.
 

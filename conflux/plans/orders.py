@@ -14,7 +14,7 @@ from conflux.operators.quality import (
     uniqueness_violations,
     with_reasons,
 )
-from conflux.session import scratch_dir
+from conflux.session import job, scratch_dir
 from conflux.sources.feeds import feed_records
 from conflux.sources.tables import landed, read_table
 
@@ -24,6 +24,7 @@ DEFAULT_GBP_RATES = {"GBP": "1", "EUR": "0.85", "USD": "0.79"}
 SENTINEL_LOW, SENTINEL_HIGH = 0, 999_999_999
 
 
+@job
 def normalize_status(spark: SparkSession, root: str) -> DataFrame:
     """Order status folded to lower case and checked against the allowed domain."""
     orders = read_table(spark, root, "shop_orders")
@@ -54,6 +55,7 @@ def convert_to_gbp(df: DataFrame, rates: dict[str, str], amount: str = "total_am
     return df.withColumn("currency", currency).withColumn("total_gbp_pence", gbp)
 
 
+@job
 def normalize_currency(spark: SparkSession, root: str, rates: dict[str, str] | None = None) -> DataFrame:
     """Order totals in euros and dollars converted to pounds with caller-supplied rates."""
     orders = read_table(spark, root, "shop_orders").select("order_id", "currency", "total_amount_pence")
@@ -78,6 +80,7 @@ def order_contract_rules():
     ]
 
 
+@job
 def check_contract(spark: SparkSession, root: str) -> DataFrame:
     """Violations per rule of the orders contract: required, domain, range and unique."""
     orders = read_table(spark, root, "shop_orders")
@@ -98,6 +101,7 @@ def line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+@job
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each order's total recomputed from its lines and shipping, beside the stored total."""
     orders = read_table(spark, root, "shop_orders").select("order_id", "shipping_amount_pence", "total_amount_pence")
@@ -127,6 +131,7 @@ from shop_orders o left join l using (order_id)
 """
 
 
+@job
 def silver_orders(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Conformed orders: valid rows to the silver table, the rest quarantined with reasons.
 
@@ -167,6 +172,7 @@ def silver_orders(spark: SparkSession, root: str, lake: str | None = None) -> Da
     return good.select(*cols).unionByName(bad.select(*cols))
 
 
+@job
 def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
     """Stable shipment ids per order: 'SHIP-' and 12 hex digits of MD5(order_id '_' day)."""
     orders = read_table(spark, root, "shop_orders")
@@ -188,6 +194,7 @@ STATUS_COLUMNS = [
 ]
 
 
+@job
 def value_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of each stored value of the status columns (case kept, null its own value)."""
     parts = []
@@ -211,6 +218,7 @@ select column_name, value, n, round(n / sum(n) over (partition by column_name),
 """
 
 
+@job
 def filter_entities(spark: SparkSession, root: str) -> DataFrame:
     """Keys later joins may use: active customers, shipped or delivered orders, usable payments."""
     customers = read_table(spark, root, "shop_customers").where(F.lower(strip("account_status")) == "active")
@@ -225,6 +233,7 @@ def filter_entities(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def order_payment_status(spark: SparkSession, root: str) -> DataFrame:
     """Joined orders and payments counted by raw order status and payment status.
 
@@ -280,6 +289,7 @@ def orphan_stats(child: DataFrame, key: str, parent_keys: DataFrame, relation: s
     )
 
 
+@job
 def find_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Broken references and their rate for each child-to-parent key; null keys counted apart."""
     out = None
@@ -292,6 +302,7 @@ def find_orphans(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+@job
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     """One profile row per customer: orders, revenue, failed payments, tickets, emails opened."""
     customers = read_table(spark, root, "shop_customers").select("customer_id")
@@ -348,6 +359,7 @@ def customer_360(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def order_fulfilment_sla(spark: SparkSession, root: str) -> DataFrame:
     """Hours from order to first shipment and first delivery, with a 48-hour shipping flag."""
     ships = (
@@ -371,6 +383,7 @@ def order_fulfilment_sla(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def sample_keys(spark: SparkSession, root: str, n: int = 100, seed: str = "42") -> DataFrame:
     """Repeatable sample of active customers: the n smallest MD5(seed ':' id) hashes.
 
@@ -392,6 +405,7 @@ order by sample_hash limit 100
 EMAIL_PATTERN = r"^[^@\s]+@([a-z0-9-]+\.)+[a-z]{2,}$"
 
 
+@job
 def validate_emails(spark: SparkSession, root: str) -> DataFrame:
     """Flags malformed customer email addresses, including ones a bare '@' test passes."""
     customers = read_table(spark, root, "shop_customers").select("customer_id", "email")
@@ -404,6 +418,7 @@ def validate_emails(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def normalize_sku_report(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct stored SKU spelling with its canonical form, retired flag and line count."""
     lines = read_table(spark, root, "order_lines")
@@ -425,6 +440,7 @@ def catalog_prices(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("product_sku", F.when(price > 0, price).alias("catalog_price_pence"))
 
 
+@job
 def lookup_price(spark: SparkSession, root: str, default_price_pence: int | None = None) -> DataFrame:
     """Adds the catalog price to each order line by SKU, with a caller-supplied fallback.
 
@@ -442,6 +458,7 @@ def lookup_price(spark: SparkSession, root: str, default_price_pence: int | None
     )
 
 
+@job
 def quarantine_order_lines(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Order lines split into good and rejected rows; rejected rows carry every reason.
 
@@ -463,6 +480,7 @@ def quarantine_order_lines(spark: SparkSession, root: str, lake: str | None = No
     return good.unionByName(bad)
 
 
+@job
 def quality_score(spark: SparkSession, root: str, threshold: float = 0.05) -> DataFrame:
     """Rejection rate of order lines per load day, with an alert above the threshold."""
     tagged = with_reasons(read_table(spark, root, "order_lines"), order_line_rules())
@@ -471,6 +489,7 @@ def quality_score(spark: SparkSession, root: str, threshold: float = 0.05) -> Da
     )
 
 
+@job
 def approx_top_skus(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Products holding at least ``min_share`` of counted order lines.
 

@@ -7,6 +7,7 @@ and aggregations re-plan at run time (skew splitting, partition coalescing).
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
@@ -31,6 +32,21 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job(fn):
+    """Marks a job ``fn(spark, root, ...)``: the session gets the settings jobs rely on first.
+
+    Time zone matters at analysis time (days and hours are UTC days and
+    hours), so it is set before the job builds its plan.
+    """
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        configure(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "conflux") -> SparkSession:
     """A local session for tests and single-machine runs (UI off)."""
     builder = (
