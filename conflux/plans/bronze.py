@@ -462,3 +462,27 @@ from (select path, from_json(line, '{"partner_id": "VARCHAR", "partner_name": "V
         "campaign_id": "VARCHAR", "is_first_purchase": "BOOLEAN"}') as r
       from l where trim(line) <> '' and json_valid(line))
 """
+
+ATTRIBUTE_PARTNER_SALES_SQL = """
+with l as (select path, modified_at, unnest(string_split(content, chr(10))) as line
+           from landed_files where source = 'partner_sales'),
+     s0 as (select path, modified_at, from_json(line, '{"sale_id": "VARCHAR", "partner_id": "VARCHAR", "product_sku": "VARCHAR",
+              "created_at": "VARCHAR"}') as r from l where trim(line) <> '' and json_valid(line)),
+     s as (select r.sale_id as sale_id, r.partner_id as partner_id,
+                  case when regexp_replace(upper(trim(r.product_sku)), '_OLD$', '') in ('', 'UNKNOWN') then null
+                       else regexp_replace(upper(trim(r.product_sku)), '_OLD$', '') end as product_sku,
+                  try_cast(r.created_at as timestamptz) as sale_at
+           from (select *, row_number() over (partition by r.sale_id order by modified_at desc, path desc) as rn
+                 from s0 where r.sale_id is not null) where rn = 1),
+     c as (select distinct o.order_id, o.created_at,
+                  case when regexp_replace(upper(trim(ol.product_sku)), '_OLD$', '') in ('', 'UNKNOWN') then null
+                       else regexp_replace(upper(trim(ol.product_sku)), '_OLD$', '') end as product_sku
+           from order_lines ol join shop_orders o on ol.order_id = o.order_id),
+     m as (select s.sale_id, c.order_id, c.created_at,
+                  row_number() over (partition by s.sale_id order by c.created_at desc, c.order_id) as rn
+           from s join c on s.product_sku = c.product_sku
+           where c.created_at <= s.sale_at and c.created_at >= s.sale_at - interval 24 hour)
+select s.sale_id, s.partner_id, s.product_sku, m.order_id,
+       case when m.order_id is not null then (epoch_us(s.sale_at) - epoch_us(m.created_at)) // 1000000 end as seconds_apart
+from s left join (select * from m where rn = 1) m using (sale_id)
+"""

@@ -76,6 +76,7 @@ CASES = [
     (support.check_cross_field, support.CHECK_CROSS_FIELD_SQL),
     (catalog.price_history, catalog.PRICE_HISTORY_SQL),
     (ops.ingest_app_logs, ops.INGEST_APP_LOGS_SQL),
+    (bronze.attribute_partner_sales, bronze.ATTRIBUTE_PARTNER_SALES_SQL),
 ]
 
 
