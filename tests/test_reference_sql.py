@@ -77,6 +77,7 @@ CASES = [
     (catalog.price_history, catalog.PRICE_HISTORY_SQL),
     (ops.ingest_app_logs, ops.INGEST_APP_LOGS_SQL),
     (bronze.attribute_partner_sales, bronze.ATTRIBUTE_PARTNER_SALES_SQL),
+    (ops.service_health, ops.SERVICE_HEALTH_SQL),
 ]
 
 
