@@ -190,3 +190,15 @@ select message_id, event_type, event_time, order_id, customer_id, order_status,
   where message_id is not null and order_id is not null and event_type is not null and event_time is not null
     and event_time <= received_at + interval 5 minute) where rn = 1
 """
+
+PACK_ENVELOPES_SQL = f"""
+with once as (select * from (select *, row_number() over (partition by message_id order by received_at, is_duplicate) as rn
+                             from ({_TIMED_SQL})) where rn = 1),
+     n as (select *, date_trunc('hour', event_time) as hour,
+                  row_number() over (partition by date_trunc('hour', event_time) order by event_time, message_id) as pos
+           from once)
+select hour, ((pos - 1) // 1000 + 1)::int as seq, count(*) as count,
+       list({{'message_id': message_id, 'event_type': event_type, 'order_id': order_id, 'event_time': event_time}}
+            order by event_time, message_id) as records
+from n group by hour, seq
+"""

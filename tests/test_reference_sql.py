@@ -78,6 +78,8 @@ CASES = [
     (ops.ingest_app_logs, ops.INGEST_APP_LOGS_SQL),
     (bronze.attribute_partner_sales, bronze.ATTRIBUTE_PARTNER_SALES_SQL),
     (ops.service_health, ops.SERVICE_HEALTH_SQL),
+    (support.clean_text, support.CLEAN_TEXT_SQL),
+    (order_events.pack_envelopes, order_events.PACK_ENVELOPES_SQL),
 ]
 
 
