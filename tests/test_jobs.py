@@ -122,3 +122,38 @@ def test_stream_cdc_snapshots_keep_the_same_state(spark, sf001, work):
                                       trigger=streams.CATCH_UP, compact_every=3))
     assert BatchTable(spark, f"{work}/state_snapshots").committed() == [3, 6]
     assert rows(jobs.read_cdc_state(spark, f"{work}/state")) == rows(changes.apply_cdc(spark, sf001))
+
+
+def test_approximate_aggregates_within_their_error(spark, sf001):
+    import math
+
+    from conflux.plans import ops
+
+    events = spark.read.parquet(os.path.join(sf001, "web_events.parquet"))
+    exact = {r[0]: r[1] for r in events.groupBy(F.to_date(F.timestamp_micros("event_timestamp"))).agg(
+        F.count_distinct("user_pseudo_id")).collect()}
+    approx = {r["day"]: r["users"] for r in web.approx_daily_users(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[d] - exact[d]) <= 0.02 * exact[d] for d in exact)
+
+    lines = ops.log_lines(spark, sf001).where("log_time is not null and service is not null and latency_ms is not null")
+    groups = {}
+    for r in lines.select("service", F.date_trunc("hour", "log_time").alias("h"), "latency_ms").collect():
+        groups.setdefault((r[0], r[1]), []).append(r[2])
+    for r in ops.approx_latency_percentiles(spark, sf001).collect():
+        vals = sorted(groups[(r["service"], r["hour"])])
+        n = len(vals)
+        assert r["requests"] == n
+        for p, got in ((0.5, r["p50_ms"]), (0.95, r["p95_ms"]), (0.99, r["p99_ms"])):
+            exact_rank = max(1, math.ceil(p * n - 1e-9))
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_landed_load_second_run_adds_nothing(spark, sf001, work):
+    from conflux.operators.incremental import load_log
+
+    first = bronze.bronze_load_email_events(spark, sf001, lake=work).count()
+    second = bronze.bronze_load_email_events(spark, sf001, lake=work).count()
+    assert first == second > 0
+    assert load_log(spark, work).count() == 1
