@@ -157,3 +157,15 @@ def test_landed_load_second_run_adds_nothing(spark, sf001, work):
     second = bronze.bronze_load_email_events(spark, sf001, lake=work).count()
     assert first == second > 0
     assert load_log(spark, work).count() == 1
+
+
+def test_extract_from_returned_cursors_takes_nothing(spark, sf001, work):
+    full = {r["entity"]: r for r in bronze.extract_oltp_incremental(spark, sf001, raw=f"{work}/raw").collect()}
+    assert all(r["rows_extracted"] > 0 for r in full.values())
+    since = {e: r["new_cursor"].isoformat(sep=" ") for e, r in full.items()}
+    again = {r["entity"]: r for r in bronze.extract_oltp_incremental(spark, sf001, since=since, raw=f"{work}/raw").collect()}
+    assert all(r["rows_extracted"] == 0 for r in again.values())
+    assert all(again[e]["new_cursor"] == full[e]["new_cursor"] for e in full)
+    dry = bronze.extract_oltp_incremental(spark, sf001, raw=f"{work}/dry", dry_run=True).collect()
+    assert sum(r["rows_extracted"] for r in dry) == sum(r["rows_extracted"] for r in full.values())
+    assert not os.path.exists(f"{work}/dry/source=shop_db")
