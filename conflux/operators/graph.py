@@ -1,10 +1,12 @@
-"""Connected components by minimum-label propagation over DataFrames.
-
-Each round sends every node's label across its edges and keeps the smallest
-label seen; it stops when no label changes.  Rounds are bounded by the
-graph's diameter.  Every round's labels are checkpointed to the shared
-checkpoint folder so the lineage stays short and a lost executor only
-recomputes one round.
+"""Connected components of graphs held as DataFrames.
+
+Edges are rewritten by two alternating steps until every component is a star
+around its smallest node.  The large star links the larger neighbours of each
+node to the smallest one, the small star does the same for the smaller ones.
+Long chains shrink by a constant factor a round, so the number of rounds grows
+with the logarithm of the size and not with the diameter.  Smallest neighbours
+are found by map-side aggregation and joined back from written tables, where
+adaptive execution can split the rows of a hub.
 """
 
 from __future__ import annotations
@@ -12,33 +14,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conflux.session import checkpoint_root
+from conflux.session import save_and_read
 
 UNLABELLED = 9_223_372_036_854_775_807  # largest long: "no label yet"
 
 
-def connected_components(edges: DataFrame, seeds: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest seed label reachable from every node that has an edge.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for every node with an edge to another: the smallest node it is connected with.
+
+    ``edges`` has ``src`` and ``dst`` of one sortable type and is taken as undirected; rows with a null are ignored.
+    """
+    ends = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
+    edges = save_and_read(edges.where("src <> dst").select(*ends).distinct(), "edges")
+    before = None
+    while True:
+        # Large star: larger neighbours go to the smallest neighbour.
+        sides = edges.select(F.col("low").alias("node"), F.col("low").alias("near")).unionByName(
+            edges.select(F.col("high").alias("node"), F.col("low").alias("near"))
+        )
+        least = save_and_read(sides.groupBy("node").agg(F.min("near").alias("least")), "least")
+        large = edges.join(least, F.col("low") == F.col("node")).select("high", F.col("least").alias("low")).distinct()
+        large = save_and_read(large, "edges")
+        # Small star: smaller neighbours, and the node itself, go to the smallest neighbour.
+        least = save_and_read(large.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")), "least")
+        moved = large.join(least, F.col("high") == F.col("node")).where("low <> least")
+        small = moved.select(F.col("low").alias("high"), F.col("least").alias("low")).unionByName(
+            least.select(F.col("node").alias("high"), F.col("least").alias("low"))
+        )
+        edges = save_and_read(small.distinct(), "edges")
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if state == before:
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(
+                edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
+            )
+        before = state
+
+
+def connected_components(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Smallest seed label reachable from every node that has an edge to another.
 
     ``edges`` has ``src`` and ``dst`` node ids (treated as undirected);
     ``seeds`` has ``node`` and ``label`` for nodes that carry a label.  Nodes
     whose component has no seed keep the UNLABELLED value.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = (
-        nodes.join(seeds, "node", "left")
-        .select("node", F.coalesce("label", F.lit(UNLABELLED)).alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        sent = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels
+    roots = save_and_read(component_roots(edges), "roots")
+    labels = roots.join(seeds, "node").groupBy("root").agg(F.min("label").alias("label"))
+    labels = save_and_read(labels, "labels")
+    return roots.join(labels, "root", "left").select("node", F.coalesce("label", F.lit(UNLABELLED)).alias("label"))

@@ -8,11 +8,10 @@ and aggregations re-plan at run time (skew splitting, partition coalescing).
 from __future__ import annotations
 
 import functools
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  They are applied to an existing session by
 # ``configure`` and used by ``local_session`` for tests and local runs.
@@ -85,9 +84,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new folder under the shared checkpoint root for one run; writers make it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def save_and_read(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared checkpoint folder and read back.
+
+    It cuts the lineage: later steps, and retries after a lost executor, read
+    the files instead of computing them again.
+    """
+    path = f"{scratch_dir(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
