@@ -63,6 +63,14 @@ def count_characters(urls: DataFrame) -> np.ndarray:
     return counts
 
 
+def count_length(urls: DataFrame) -> np.ndarray:
+    """Characters of allowed and of blocked URLs."""
+    totals = np.zeros(2)
+    for row in urls.groupBy("blocked").agg(F.sum(F.length("url")).alias("n")).collect():
+        totals[int(row["blocked"])] = row["n"] or 0
+    return totals
+
+
 def likelihood_difference(url: str, counts: np.ndarray, totals: np.ndarray) -> float:
     """Log-likelihood per character under the blocked model less that under the allowed one."""
     if not url:
@@ -115,8 +123,8 @@ def judge_urls(df: DataFrame, url_col: str = "url", keep: tuple[str, ...] = ("pa
     ruled = parts.filter("ruling is not null").select((F.col("ruling") == "block").alias("blocked"), "url")
     aside = F.crc32(F.col("url").cast("binary")) % 5 == 0
     counts = count_characters(ruled.filter(~aside))
-    ones = count_characters_total(ruled.filter(~aside))
-    model = df.sparkSession.sparkContext.broadcast((counts, ones))
+    totals = count_length(ruled.filter(~aside))
+    model = df.sparkSession.sparkContext.broadcast((counts, totals))
 
     def make():
         return lambda urls: [[likelihood_difference(u, *model.value) for u in urls]]
@@ -135,14 +143,6 @@ def judge_urls(df: DataFrame, url_col: str = "url", keep: tuple[str, ...] = ("pa
     )
 
 
-def count_characters_total(urls: DataFrame) -> np.ndarray:
-    """Characters of allowed and of blocked URLs."""
-    totals = np.zeros(2)
-    for row in urls.groupBy("blocked").agg(F.sum(F.length("url")).alias("n")).collect():
-        totals[int(row["blocked"])] = row["n"] or 0
-    return totals
-
-
 def judge_pages(spark: SparkSession, root: str) -> DataFrame:
     """The verdict on every page's URL."""
     return judge_urls(read_table(spark, root, "pages"))
