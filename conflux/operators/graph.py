@@ -26,8 +26,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     edges = save_and_read(edges.where("src <> dst").select(*ends).distinct(), "edges")
-    before = None
-    while True:
+    while not _are_stars(edges):
         # Large star: larger neighbours go to the smallest neighbour.
         sides = edges.select(F.col("low").alias("node"), F.col("low").alias("near")).unionByName(
             edges.select(F.col("high").alias("node"), F.col("low").alias("near"))
@@ -42,12 +41,18 @@ def component_roots(edges: DataFrame) -> DataFrame:
             least.select(F.col("node").alias("high"), F.col("least").alias("low"))
         )
         edges = save_and_read(small.distinct(), "edges")
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if state == before:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(
-                edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
-            )
-        before = state
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(
+        edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
+    )
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is linked to one smaller node only, which itself is linked to none."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.filter("up > 1 or (up = 1 and down = 1)").isEmpty()
 
 
 def connected_components(edges: DataFrame, seeds: DataFrame) -> DataFrame:
