@@ -29,6 +29,7 @@ from conflux.operators.flatten import (
 )
 from conflux.operators.incremental import (
     _exists,
+    _table_path,
     file_time_filter,
     load_incremental,
     load_log,
@@ -346,13 +347,14 @@ def load_audit(spark: SparkSession, root: str, lake: str | None = None) -> DataF
     logged = log.groupBy("source", "entity").agg(
         F.count(F.lit(1)).alias("loads"), F.sum("rows_loaded").alias("rows_logged"), F.max("last_file_ts").alias("last_file_ts")
     )
-    counts = []
-    for r in logged.select("entity").distinct().collect():
-        table = read_bronze(spark, lake, r["entity"], entity=r["entity"])
-        n = table.count() if table is not None else 0
-        counts.append((r["entity"], n))
-    in_table = spark.createDataFrame(counts, "entity string, rows_in_table long")
-    j = logged.join(in_table, "entity", "left")
+    # Several sources may feed one table, so rows are counted by batch and credited to the batch's source.
+    in_table = spark.createDataFrame([], "entity string, batch_id string, n long")
+    for entity in [r["entity"] for r in logged.select("entity").distinct().collect()]:
+        if _exists(spark, _table_path(lake, entity)):
+            rows = spark.read.parquet(_table_path(lake, entity)).groupBy(F.col("batch_id").cast("string")).count()
+            in_table = in_table.unionAll(rows.select(F.lit(entity), "batch_id", "count"))
+    batches = log.select("source", "entity", "batch_id").distinct().join(in_table, ["entity", "batch_id"])
+    j = logged.join(batches.groupBy("source", "entity").agg(F.sum("n").alias("rows_in_table")), ["source", "entity"], "left")
     return j.select(
         "source", "entity", "loads", "rows_logged", F.coalesce("rows_in_table", F.lit(0)).alias("rows_in_table"), "last_file_ts",
         (F.col("rows_logged") == F.coalesce("rows_in_table", F.lit(0))).alias("consistent"),

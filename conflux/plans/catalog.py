@@ -10,6 +10,7 @@ from conflux.functions.keys import normalize_sku, strip
 from conflux.functions.money import pounds_text_to_pence, price_text_to_pence
 from conflux.functions.times import parse_iso_instant
 from conflux.operators.delimited import supplier_rows
+from conflux.operators.incremental import batch_id_for
 from conflux.plans.orders import catalog_prices
 from conflux.session import job, scratch_dir
 from conflux.sources.feeds import feed_records, latest_per_key, one_per_key
@@ -42,8 +43,8 @@ def explode_catalog(spark: SparkSession, root: str) -> DataFrame:
     p = latest_products(spark, root).select(
         "product_sku",
         F.from_json("variants", VARIANTS).alias("v"),
-        F.coalesce(F.size(F.from_json("images", TEXT_ARRAY)), F.lit(0)).alias("image_count"),
-        F.coalesce(F.size(F.from_json("tags", TEXT_ARRAY)), F.lit(0)).alias("tag_count"),
+        F.coalesce(F.array_size(F.from_json("images", TEXT_ARRAY)), F.lit(0)).alias("image_count"),
+        F.coalesce(F.array_size(F.from_json("tags", TEXT_ARRAY)), F.lit(0)).alias("tag_count"),
     )
     x = p.select("product_sku", "image_count", "tag_count", F.posexplode_outer("v").alias("pos", "e"))
     price = strip(F.col("e.price_pence"))
@@ -276,21 +277,29 @@ def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def load_catalog_documents(spark: SparkSession, root: str, since: str | None = None, raw: str | None = None) -> DataFrame:
+def load_catalog_documents(spark: SparkSession, root: str, since: str | None = None, raw: str | None = None,
+                           full: bool = False) -> DataFrame:
     """Product documents changed after ``since``, with text times parsed, written to raw storage.
 
-    Rows land under ``products/arrival_date=...``; the new cursor (largest
-    updated_at taken) is saved only after the write succeeded.
+    Without ``since`` the run goes on from the cursor that an earlier run saved
+    under ``raw``, or takes everything if there is none or ``full`` is set.
+    Rows land under ``products/run=.../arrival_date=...``; a run from the same
+    cursor replaces what it wrote before, and only the run's own rows are
+    returned.  The new cursor (largest updated_at taken) is saved after the
+    write succeeded.
     """
     raw = raw or scratch_dir(spark, "raw")
+    saved = None if full or since is not None else _read_or_none(spark, f"{raw}/_cursor/products")
+    if saved is not None:
+        since = saved.select(F.date_format("cursor", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")).first()[0]
     cat = read_table(spark, root, "catalog_products")
     docs = cat.withColumn("created_at", parse_iso_instant("created_at")).withColumn("updated_at", parse_iso_instant("updated_at"))
     if since is not None:
         docs = docs.where(F.col("updated_at") > F.lit(since).cast("timestamp"))
     out = docs.withColumn("arrival_date", F.current_date())
-    path = f"{raw}/products"
-    out.write.mode("append").partitionBy("arrival_date").parquet(path)
-    written = spark.read.parquet(path).drop("arrival_date")
+    path = f"{raw}/products/run={batch_id_for('catalog', 'products', since)}"
+    out.write.mode("overwrite").partitionBy("arrival_date").parquet(path)
+    written = spark.read.schema(out.schema).parquet(path).drop("arrival_date")
     cursor = written.agg(F.coalesce(F.max("updated_at"), F.lit(since).cast("timestamp")).alias("cursor"))
     cursor.write.mode("overwrite").parquet(f"{raw}/_cursor/products")
     return written.select(*cat.columns)

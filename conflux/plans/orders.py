@@ -495,16 +495,14 @@ def approx_top_skus(spark: SparkSession, root: str, min_share: float = 0.01) ->
 
     Counts are exact: a per-SKU hash aggregate is combined map-side, so the
     hot product costs one partial row per task.  The share needs the total,
-    a window over the small per-SKU table.
+    one number summed over the per-SKU counts.
     """
     sku = normalize_sku("product_sku")
     per_sku = read_table(spark, root, "order_lines").select(sku.alias("product_sku")).where(
         F.col("product_sku").isNotNull()
     ).groupBy("product_sku").agg(F.count(F.lit(1)).alias("lines"))
-    total = F.sum("lines").over(Window.partitionBy())
-    return per_sku.withColumn("_total", total).where(F.col("lines") >= F.lit(min_share) * F.col("_total")).select(
-        "product_sku", "lines"
-    )
+    total = per_sku.agg(F.sum("lines")).first()[0] or 0
+    return per_sku.where(F.col("lines") >= min_share * total)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests

@@ -9,33 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from conflux.functions.keys import normalize_sku
 from conflux.operators.flatten import flatten_discounts, flatten_storefront_products
 from conflux.operators.incremental import load_incremental, read_bronze
+from conflux.session import job, scratch_dir
+from conflux.sources.tables import read_table
 
-S, L, D, B = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType()
-
-
-def _edges(node: T.StructType) -> T.StructType:
-    return T.StructType([
-        T.StructField("date", S), T.StructField("type", S), T.StructField("count", L),
-        T.StructField("edges", T.ArrayType(T.StructType([T.StructField("node", node)]))),
-        T.StructField("file_time", T.TimestampType()),
-    ])
-
-
-PRODUCT_NODE = T.StructType([T.StructField(n, t) for n, t in [
-    ("id", S), ("handle", S), ("title", S), ("vendor", S), ("productType", S), ("status", S),
-    ("tags", T.ArrayType(S)), ("createdAt", S), ("updatedAt", S), ("_source", S),
-]])
-DISCOUNT_NODE = T.StructType([T.StructField(n, t) for n, t in [
-    ("id", S), ("title", S), ("code", S), ("status", S), ("percentage_off", D), ("usage_count", L),
-    ("applies_once_per_customer", B), ("created_at", S), ("_source", S),
-]])
-PRODUCT_ENVELOPE = _edges(PRODUCT_NODE)
-DISCOUNT_ENVELOPE = _edges(DISCOUNT_NODE)
+def storefront_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Envelopes of one type (``products`` or ``discounts``), with their file time."""
+    files = read_table(spark, root, "storefront_files").where(F.col("type") == kind)
+    return files.select("date", "count", "edges", F.col("modified_at").alias("file_time"))
 
 
 def handle_to_sku(handle: Column) -> Column:
@@ -62,17 +46,30 @@ def load_storefront(spark: SparkSession, products: DataFrame, discounts: DataFra
             d if d is not None else flatten_discounts(discounts.limit(0)))
 
 
-def join_storefront(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Order lines with the storefront product whose rebuilt SKU matches the line's canonical SKU.
-
-    The product side is one row per handle (the latest listing wins is the
-    caller's choice; here any duplicate handle keeps one row).
-    """
-    p = products.select(
-        handle_to_sku(F.col("handle")).alias("product_sku"), "shopify_id", "handle",
-        F.col("status").alias("storefront_status"), "product_type",
-    ).where(F.col("handle").isNotNull()).dropDuplicates(["product_sku"])
-    l = lines.select("item_id", "order_id", normalize_sku("product_sku").alias("product_sku"), "quantity")
-    return l.join(p, "product_sku", "inner").select(
+@job
+def bronze_load_storefront(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Loads new product and discount files to two bronze tables; returns both, tagged by table."""
+    products, discounts = load_storefront(
+        spark, storefront_files(spark, root, "products"), storefront_files(spark, root, "discounts"),
+        lake or scratch_dir(spark, "lake"),
+    )
+    columns = ["shopify_id", "status", "source"]
+    p = products.select(F.lit("products").alias("table_name"), *columns, F.col("handle").alias("detail"))
+    return p.unionByName(discounts.select(F.lit("discounts").alias("table_name"), *columns, F.col("code").alias("detail")))
+
+
+@job
+def join_storefront(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with the latest storefront listing whose rebuilt SKU matches the line's canonical SKU."""
+    listed = storefront_files(spark, root, "products").select("file_time", F.explode("edges.node").alias("node"))
+    listing = F.struct("file_time", "node.updatedAt", "node.id", "node.handle", "node.status", "node.productType")
+    p = listed.where(F.col("node.handle").isNotNull()).groupBy(handle_to_sku(F.col("node.handle")).alias("product_sku"))
+    p = p.agg(F.max(listing).alias("x")).select(
+        "product_sku", F.col("x.id").alias("shopify_id"), "x.handle",
+        F.col("x.status").alias("storefront_status"), F.col("x.productType").alias("product_type"),
+    )
+    lines = read_table(spark, root, "order_lines")
+    lines = lines.select("item_id", "order_id", normalize_sku("product_sku").alias("product_sku"), "quantity")
+    return lines.join(p, "product_sku").select(
         "item_id", "order_id", "product_sku", "shopify_id", "handle", "storefront_status", "product_type", "quantity"
     )

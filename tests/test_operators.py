@@ -172,3 +172,9 @@ def test_pack_envelopes_cut_in_order(spark, sf001):
         assert flat == sorted(flat)
     n = timed_events(spark, sf001).select("message_id").distinct().count()
     assert sum(r["count"] for r in small) == n
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(200)], "src long, dst long")
+    seeds = spark.createDataFrame([(150, 7)], "node long, label long")
+    assert {tuple(r) for r in connected_components(edges, seeds).collect()} == {(i, 7) for i in range(201)}
