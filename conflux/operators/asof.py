@@ -1,10 +1,10 @@
 """As-of join: for each left row, the latest right row of the same key at or before its time.
 
-Both sides are unioned and ordered by time within (key, day bucket); a
+Both sides are unioned and ordered by time within (key, hour); a
 running ``last(..., ignorenulls)`` hands every left row the latest right
 row seen so far in its bucket.  A small per-bucket table carries the last
 right row of earlier buckets forward.  Work is linear in the rows, with no
-pairing of rows, and a hot key is spread over its day buckets instead of
+pairing of rows, and a hot key is spread over its hours instead of
 one task.
 """
 
@@ -23,7 +23,7 @@ def asof_join(
     max_gap_seconds: int,
     inclusive: bool,
     right_tiebreak: str,
-    bucket_seconds: int = 86_400,
+    bucket_seconds: int = 3_600,
 ) -> DataFrame:
     """Left rows with ``match``: a struct of the right row's columns, or null.
 

@@ -19,7 +19,7 @@ def assign_sessions(
     user: str,
     t_micros: str,
     gap_seconds: int = 1800,
-    bucket_seconds: int = 86400,
+    bucket_seconds: int = 3600,
     distinct_rows: bool = False,
 ) -> DataFrame:
     """Adds ``session_start`` (epoch microseconds) to every event.

@@ -9,6 +9,7 @@ the lake it is given (a fresh one by default) and returns the bronze rows.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from conflux.functions.keys import normalize_sku
 from conflux.functions.times import parse_iso_instant
 from conflux.operators.delimited import SUPPLIER_FIELDS, file_lines, supplier_rows
+from conflux.operators.extracts import run_extract
 from conflux.operators.flatten import (
     PARTNER_SALE_COLUMNS,
     flatten_competitor_prices,
@@ -36,7 +38,7 @@ from conflux.operators.incremental import (
     read_bronze,
 )
 from conflux.plans.support import invoice_rows
-from conflux.session import job, scratch_dir
+from conflux.session import checkpoint_root, job, scratch_dir
 from conflux.sources.feeds import PARTNER_SALE, feed_records, one_per_key
 from conflux.sources.tables import landed, read_table
 
@@ -181,54 +183,78 @@ OLTP_ENTITIES = [
 ]
 
 
+def _oltp_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, str]]:
+    return {entity: (read_table(spark, root, table), cursor) for entity, table, cursor in OLTP_ENTITIES}
+
+
+@job
+def extract_oltp_incremental(spark: SparkSession, root: str, since: dict[str, dt.datetime | str] | None = None,
+                             raw: str | None = None, dry_run: bool = False, source: str = "shop_db",
+                             full: bool = False) -> DataFrame:
+    """Extract the relational tables into the raw zone, past a change cursor where there is one.
+
+    The cursor of an entity is that in ``since``, else the one that an earlier
+    run saved under ``raw``; ``full`` takes everything again.  Returns one row
+    per entity with its count, date range and new cursor.
+    """
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    stats = run_extract(spark, _oltp_tables(spark, root), raw or scratch_dir(spark, "raw"), run, source, since, full, dry_run)
+    return stats.select("entity", "rows_extracted", F.to_date("lo").alias("first_date"), F.to_date("hi").alias("last_date"), "new_cursor")
+
+
+#: Nightly runs to replay: the time up to which changes are visible, and whether everything is taken again.
+EXTRACT_RUNS = [
+    ("2025-10-01T00:00:00Z", False),
+    ("2025-11-01T00:00:00Z", False),
+    ("2025-12-15T00:00:00Z", False),
+    ("2025-12-15T00:00:00Z", True),
+]
+
+
 @job
-def extract_oltp_incremental(spark: SparkSession, root: str, since: dict[str, str] | None = None,
-                             raw: str | None = None, dry_run: bool = False, source: str = "shop_db") -> DataFrame:
-    """Extract the relational tables in full or past a change cursor into the raw zone.
-
-    Rows land unchanged plus ``_source`` and ``_ingested_at`` under
-    ``source=/arrival_date=/entity=/batch=``; each write is verified by row
-    count, and the cursors are saved once, after every entity succeeded.
-    Returns one row per entity with its count, date range and new cursor.
+def resume_extracts(spark: SparkSession, root: str, raw: str | None = None,
+                    runs: list[tuple[str, bool]] | None = None) -> DataFrame:
+    """Replays nightly extracts of the relational tables and the catalog, each from the cursors of the one before.
+
+    A run sees the rows changed up to its time and those without a change time.
+    Returns one row per run and entity: the cursor used (null when everything
+    was taken), the rows taken and the new cursor.
     """
     raw = raw or scratch_dir(spark, "raw")
-    since = since or {}
-    run_id = uuid.uuid4().hex[:12]
-    now = dt.datetime.now(dt.timezone.utc)
-    stats_rows = []
-    for entity, table, cursor in OLTP_ENTITIES:
-        df = read_table(spark, root, table)
-        start = since.get(entity)
-        if start is not None:
-            df = df.where(F.col(cursor) > F.lit(start).cast("timestamp"))
-        from pyspark.sql import Observation
-
-        obs = Observation(f"extract_{entity}_{run_id}")
-        tagged = df.withColumn("_source", F.lit(source)).withColumn("_ingested_at", F.lit(now).cast("timestamp"))
-        observed = tagged.observe(
-            obs, F.count(F.lit(1)).alias("rows"), F.min(cursor).alias("lo"), F.max(cursor).alias("hi")
-        )
-        if dry_run:
-            observed.write.format("noop").mode("overwrite").save()
-        else:
-            path = f"{raw}/source={source}/arrival_date={now.date().isoformat()}/entity={entity}/batch={run_id}"
-            observed.write.mode("overwrite").parquet(path)
-            if spark.read.parquet(path).count() != obs.get["rows"]:
-                raise RuntimeError(f"extract of {entity}: row count check failed")
-        m = obs.get
-        new_cursor = m["hi"] if m["hi"] is not None else (dt.datetime.fromisoformat(start) if start else None)
-        stats_rows.append((entity, int(m["rows"]), m["lo"], m["hi"], new_cursor))
-    schema = T.StructType([
-        T.StructField("entity", T.StringType()), T.StructField("rows_extracted", T.LongType()),
-        T.StructField("lo", T.TimestampType()), T.StructField("hi", T.TimestampType()),
-        T.StructField("new_cursor", T.TimestampType()),
-    ])
-    stats = spark.createDataFrame(stats_rows, schema).select(
-        "entity", "rows_extracted", F.to_date("lo").alias("first_date"), F.to_date("hi").alias("last_date"), "new_cursor"
-    )
-    if not dry_run:
-        stats.select("entity", "new_cursor").coalesce(1).write.mode("overwrite").parquet(f"{raw}/_cursors/{source}")
-    return stats
+    catalog = read_table(spark, root, "catalog_products").withColumn("updated_at", parse_iso_instant("updated_at"))
+    tables = _oltp_tables(spark, root) | {"products": (catalog, "updated_at")}
+    replayed = None
+    for number, (until, full) in enumerate(runs or EXTRACT_RUNS, 1):
+        visible = {
+            entity: (df.where(F.col(cursor).isNull() | (F.col(cursor) <= F.lit(until).cast("timestamp"))), cursor)
+            for entity, (df, cursor) in tables.items()
+        }
+        stats = run_extract(spark, visible, raw, f"night-{number:06d}", "nightly", full=full)
+        stats = stats.select(F.lit(number).alias("run_no"), "entity", "since", "rows_extracted", "new_cursor")
+        replayed = stats if replayed is None else replayed.unionByName(stats)
+    return replayed
+
+
+RESUME_EXTRACTS_SQL = """
+with changes as (
+  select 'customers' as entity, updated_at::timestamptz as changed from shop_customers
+  union all select 'orders', updated_at::timestamptz from shop_orders
+  union all select 'order_items', created_at::timestamptz from order_lines
+  union all select 'payments', updated_at::timestamptz from payments
+  union all select 'products', try_cast(updated_at as timestamptz) from catalog_products),
+runs as (
+  select * from (values (1, null, timestamptz '2025-10-01 00:00:00+00'),
+                        (2, timestamptz '2025-10-01 00:00:00+00', timestamptz '2025-11-01 00:00:00+00'),
+                        (3, timestamptz '2025-11-01 00:00:00+00', timestamptz '2025-12-15 00:00:00+00'),
+                        (4, null, timestamptz '2025-12-15 00:00:00+00')) as t(run_no, after, until)),
+cursors as (
+  select run_no, entity, after, until, max(changed) filter (where changed <= after) as since, max(changed) filter (where changed <= until) as new_cursor
+  from runs, changes group by all)
+select run_no::int as run_no, entity, since,
+       count(c.entity) filter (where changed <= until and (since is null or changed > since) or changed is null and since is null) as rows_extracted,
+       new_cursor
+from cursors left join changes c using (entity) group by run_no, entity, since, new_cursor
+"""
 
 
 # ---------------------------------------------------------------- raw-zone copy
@@ -263,6 +289,26 @@ def landing_key(df: DataFrame) -> DataFrame:
     return df.withColumn("raw_key", key).withColumn("content_type", ctype)
 
 
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as tasks on other machines must know it.
+
+    A path without a scheme belongs to the cluster's default file system.  On a
+    cluster a local folder is refused, unless it lies in the shared checkpoint
+    folder: each machine would write to its own disk.
+    """
+
+    def qualified(name: str) -> str:
+        place = spark._jvm.org.apache.hadoop.fs.Path(name)
+        return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+    uri = qualified(path)
+    if uri.startswith("file:"):
+        if not spark.sparkContext.master.startswith("local") and not uri.startswith(f"{qualified(checkpoint_root(spark))}/"):
+            raise ValueError(f"{path} is a local folder, which the machines of a cluster do not share")
+        return "file:///" + uri.removeprefix("file:").lstrip("/")
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 def _copy_files(raw_root: str):
     def copy(batches):
         from pyarrow import fs
@@ -316,7 +362,7 @@ def land_file_drops(spark: SparkSession, root: str, raw: str | None = None, mani
         manifest, ["path", "size_bytes", "modified_at"], "left_anti"
     )
     keyed = landing_key(new).select("path", "size_bytes", "modified_at", "raw_key", "content_type", "content", "encoding")
-    results = keyed.mapInPandas(_copy_files(raw), COPY_RESULT)
+    results = keyed.mapInPandas(_copy_files(shared_uri(spark, raw)), COPY_RESULT)
     run = f"{raw}/_copies/run={uuid.uuid4().hex[:12]}"
     results.write.mode("overwrite").parquet(run)
     done = spark.read.parquet(run)

@@ -1,12 +1,15 @@
 """Whole jobs on the sample tables: shapes, laws, stream-equals-batch and restarts."""
 
+import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
+from conflux.operators import extracts
 from conflux.plans import bronze, catalog, changes, orders, payments, streams, support, web
 from conflux.streaming import jobs
-from conflux.streaming.sinks import BatchTable, latest_rows
+from conflux.streaming.sinks import BatchTable
 
 
 def rows(df):
@@ -61,6 +64,49 @@ def test_land_file_drops_rerun_copies_nothing(spark, sf001, work):
     assert bronze.land_file_drops(spark, sf001, raw=work).count() == 0
 
 
+def test_landed_files_keep_their_bytes_and_failures_are_retried(spark, work):
+    # Made-up files: the second one's folder cannot be made at first, because a file has its name.
+    at = dt.datetime(2025, 3, 4, 5, 6, tzinfo=dt.timezone.utc)
+    files = [("drop/a.csv", 3, at, "erp", "naïve;1\n", "latin-1"), ("drop/b.json", 2, at, "app_logs", "{}", "utf-8"), ("quarantine/c.csv", 1, at, "erp", "x", "utf-8")]
+    columns = "path string, size_bytes long, modified_at timestamp, source string, content string, encoding string"
+    spark.createDataFrame(files, columns).write.parquet(f"{work}/in/landed_files.parquet")
+    os.makedirs(f"{work}/raw")
+    blocker = f"{work}/raw/source=app_logs"
+    open(blocker, "w").close()
+    keys = ["source=erp/year=2025/month=03/day=04/a.csv", "source=app_logs/year=2025/month=03/day=04/hour=05/b.json"]
+    bronze.land_file_drops(spark, f"{work}/in", raw=f"{work}/raw")
+    assert open(f"{work}/raw/{keys[0]}", "rb").read() == "naïve;1\n".encode("latin-1")
+    os.remove(blocker)
+    again = bronze.land_file_drops(spark, f"{work}/in", raw=f"{work}/raw").collect()
+    assert [(r.path, r.raw_key, r.content_type) for r in again] == [("drop/b.json", keys[1], "application/json")]
+    assert open(f"{work}/raw/{keys[1]}").read() == "{}"
+    assert bronze.land_file_drops(spark, f"{work}/in", raw=f"{work}/raw").count() == 0
+
+
+def test_late_events_leave_no_superseded_session(spark, work):
+    minute = 60_000_000
+    # The second batch brings an event between two sessions and one before the first: all become one session.
+    for minutes in ([60, 100], [80, 40]):
+        events = [("u", m * minute, "page_view") for m in minutes]
+        spark.createDataFrame(events, "user_pseudo_id string, event_timestamp long, event_name string").coalesce(1).write.mode("append").parquet(f"{work}/in")
+        time.sleep(1.1)  # one file per micro-batch, read in order of writing
+    stream = spark.readStream.schema(spark.read.parquet(f"{work}/in").schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    streams._run(jobs.start_web_sessions(stream, f"{work}/out", f"{work}/_checkpoint", trigger=streams.CATCH_UP))
+    found = jobs.read_web_sessions(spark, f"{work}/out").selectExpr("unix_micros(session_start)", "unix_micros(session_end)", "events")
+    assert rows(found) == [(40 * minute, 100 * minute, 4)]
+
+
+def test_cursors_do_not_depend_on_the_local_time_zone(monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        local = dt.datetime.fromtimestamp(1_750_000_000)
+        assert extracts.utc_micros(local) == extracts.utc_micros("2025-06-15 15:06:40") == 1_750_000_000_000_000
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_price_history_reload_adds_nothing(spark, sf001, work):
     a = rows(catalog.price_history(spark, sf001, lake=work))
     assert rows(catalog.price_history(spark, sf001, lake=work)) == a
@@ -85,8 +131,6 @@ def test_partner_attribution_is_nearest_earlier_order(spark, sf001):
 
 
 def test_stream_sessions_across_many_micro_batches(spark, sf001, work):
-    import time
-
     events = spark.read.parquet(os.path.join(sf001, "web_events.parquet"))
     bounds = events.approxQuantile("event_timestamp", [0.2, 0.4, 0.6, 0.8], 0.0)
     edges = [None, *bounds, None]
@@ -103,14 +147,12 @@ def test_stream_sessions_across_many_micro_batches(spark, sf001, work):
     streams._run(jobs.start_web_sessions(stream, f"{work}/sessions", f"{work}/_checkpoint", trigger=streams.CATCH_UP))
     cols = ["user_pseudo_id", "session_start", "session_end", "events", "page_views", "purchases"]
     table = BatchTable(spark, f"{work}/sessions")
-    got = latest_rows(table.read(), ["user_pseudo_id", "session_start"]).select(*cols)
+    got = jobs.read_web_sessions(spark, f"{work}/sessions")
     assert table.committed() == [0, 1, 2, 3, 4]
     assert rows(got) == rows(web.sessionize(spark, sf001).select(*cols))
 
 
 def test_stream_cdc_snapshots_keep_the_same_state(spark, sf001, work):
-    import time
-
     changes_df = spark.read.parquet(os.path.join(sf001, "row_changes.parquet"))
     src = f"{work}/cdc_src"
     parts = 7
@@ -162,10 +204,12 @@ def test_landed_load_second_run_adds_nothing(spark, sf001, work):
 def test_extract_from_returned_cursors_takes_nothing(spark, sf001, work):
     full = {r["entity"]: r for r in bronze.extract_oltp_incremental(spark, sf001, raw=f"{work}/raw").collect()}
     assert all(r["rows_extracted"] > 0 for r in full.values())
-    since = {e: r["new_cursor"].isoformat(sep=" ") for e, r in full.items()}
-    again = {r["entity"]: r for r in bronze.extract_oltp_incremental(spark, sf001, since=since, raw=f"{work}/raw").collect()}
-    assert all(r["rows_extracted"] == 0 for r in again.values())
-    assert all(again[e]["new_cursor"] == full[e]["new_cursor"] for e in full)
+    since = {e: r["new_cursor"] for e, r in full.items()}
+    for options in ({"since": since, "raw": f"{work}/other"}, {"raw": f"{work}/raw"}):  # given, and saved by the run before
+        again = {r["entity"]: r for r in bronze.extract_oltp_incremental(spark, sf001, **options).collect()}
+        assert all(r["rows_extracted"] == 0 for r in again.values())
+        assert all(again[e]["new_cursor"] == full[e]["new_cursor"] for e in full)
+    assert rows(bronze.extract_oltp_incremental(spark, sf001, raw=f"{work}/raw", full=True)) == sorted(map(tuple, full.values()))
     dry = bronze.extract_oltp_incremental(spark, sf001, raw=f"{work}/dry", dry_run=True).collect()
     assert sum(r["rows_extracted"] for r in dry) == sum(r["rows_extracted"] for r in full.values())
     assert not os.path.exists(f"{work}/dry/source=shop_db")

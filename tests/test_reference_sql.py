@@ -31,6 +31,7 @@ CASES = [
     (payments.refund_reconciliation, payments.REFUND_RECONCILIATION_SQL),
     (payments.batch_date_range, payments.BATCH_DATE_RANGE_SQL),
     (web.sessionize, web.SESSIONIZE_SQL),
+    (bronze.resume_extracts, bronze.RESUME_EXTRACTS_SQL),
     (web.funnel, web.FUNNEL_SQL),
     (web.weekday_traffic, web.WEEKDAY_TRAFFIC_SQL),
     (web.top_values, web.TOP_VALUES_SQL),
