@@ -26,13 +26,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     edges = save_and_read(edges.where("src <> dst").select(*ends).distinct(), "edges")
-    while not _are_stars(edges):
-        # Large star: larger neighbours go to the smallest neighbour.
-        sides = edges.select(F.col("low").alias("node"), F.col("low").alias("near")).unionByName(
-            edges.select(F.col("high").alias("node"), F.col("low").alias("near"))
+    while True:
+        # Each node's smallest neighbour or itself, its number of smaller neighbours, and whether it has larger ones.
+        sides = edges.select(F.col("low").alias("node"), "low", F.lit(0).alias("up"), F.lit(1).alias("down")).unionByName(
+            edges.select(F.col("high").alias("node"), "low", F.lit(1).alias("up"), F.lit(0).alias("down"))
         )
-        least = save_and_read(sides.groupBy("node").agg(F.min("near").alias("least")), "least")
-        large = edges.join(least, F.col("low") == F.col("node")).select("high", F.col("least").alias("low")).distinct()
+        nodes = sides.groupBy("node").agg(F.min("low").alias("least"), F.sum("up").alias("up"), F.max("down").alias("down"))
+        nodes = save_and_read(nodes, "nodes")
+        if nodes.filter("up > 1 or (up = 1 and down = 1)").isEmpty():
+            return nodes.select("node", F.col("least").alias("root"))
+        # Large star: larger neighbours go to the smallest neighbour.
+        large = edges.join(nodes, F.col("low") == F.col("node")).select("high", F.col("least").alias("low"))
         large = save_and_read(large, "edges")
         # Small star: smaller neighbours, and the node itself, go to the smallest neighbour.
         least = save_and_read(large.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")), "least")
@@ -41,18 +45,6 @@ def component_roots(edges: DataFrame) -> DataFrame:
             least.select(F.col("node").alias("high"), F.col("least").alias("low"))
         )
         edges = save_and_read(small.distinct(), "edges")
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(
-        edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
-    )
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node is linked to one smaller node only, which itself is linked to none."""
-    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
-        edges.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
-    )
-    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    return nodes.filter("up > 1 or (up = 1 and down = 1)").isEmpty()
 
 
 def connected_components(edges: DataFrame, seeds: DataFrame) -> DataFrame:
