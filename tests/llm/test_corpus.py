@@ -101,6 +101,14 @@ def test_one_occurrence_of_a_repeated_line_stays(spark):
     assert rows == {0: (values[0], 0), 1: ("second", 1), 2: (None, 0), 3: ("", 0), 4: (values[4], 0), 5: ("last", 1)}
 
 
+def test_lines_that_differ_in_one_word_are_found_at_any_length(spark):
+    rng = random.Random(4)
+    lines = [sentence(rng, n).split() for n in range(5, 45)]
+    changed = [line[: i % len(line)] + ["zzzzz"] + line[i % len(line) + 1 :] for i, line in enumerate(lines)]
+    rows = line_duplicates.remove_repeated_lines(texts(spark, [" ".join(line) for line in lines + changed])).collect()
+    assert {r.doc_id for r in rows if r.lines_removed} == set(range(40, 80))
+
+
 @pytest.mark.parametrize("pass_words", [500_000, 20])
 def test_benchmark_words_are_found_like_by_trying_every_window(spark, pass_words):
     rng = random.Random(5)
