@@ -109,6 +109,14 @@ def test_lines_that_differ_in_one_word_are_found_at_any_length(spark):
     assert {r.doc_id for r in rows if r.lines_removed} == set(range(40, 80))
 
 
+def test_all_lines_that_meet_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(line_duplicates, "BLOCK_LINES", 7)
+    rng = random.Random(6)
+    lines = [f"extraordinary circumstances notwithstanding {sentence(rng, 20)}" for _ in range(30)]
+    rows = line_duplicates.remove_repeated_lines(texts(spark, lines + [f"{line[:-5]}zzzzz" for line in lines])).collect()
+    assert {r.doc_id for r in rows if r.lines_removed} == set(range(30, 60))
+
+
 @pytest.mark.parametrize("pass_words", [500_000, 20])
 def test_benchmark_words_are_found_like_by_trying_every_window(spark, pass_words):
     rng = random.Random(5)
