@@ -117,6 +117,12 @@ def test_all_lines_that_meet_are_compared(spark, monkeypatch):
     assert {r.doc_id for r in rows if r.lines_removed} == set(range(30, 60))
 
 
+def test_lines_with_other_numbers_stay(spark):
+    values = [f"the mill sold {n} tons of flour to the town in {year}" for n, year in ((310, 1950), (325, 1951), (310, 1950))]
+    rows = line_duplicates.remove_repeated_lines(texts(spark, values)).collect()
+    assert {r.doc_id: r.lines_removed for r in rows} == {0: 0, 1: 0, 2: 1}
+
+
 @pytest.mark.parametrize("pass_words", [500_000, 20])
 def test_benchmark_words_are_found_like_by_trying_every_window(spark, pass_words):
     rng = random.Random(5)
