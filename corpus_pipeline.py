@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without repeated lines; those left with no text at all are dropped, as they only held copies."""
     cleaned = line_duplicates.remove_repeated_lines(docs)
-    left = cleaned.filter((F.col("lines_removed") == 0) | (F.trim("text") != ""))
+    left = cleaned.filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

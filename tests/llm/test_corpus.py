@@ -8,7 +8,9 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from conflux.llm import (
     byte_pairs,
     chat_format,
@@ -123,6 +125,13 @@ def test_lines_with_other_numbers_stay(spark):
     assert {r.doc_id: r.lines_removed for r in rows} == {0: 0, 1: 0, 2: 1}
 
 
+def test_copies_with_blank_lines_leave_no_blank_document(spark):
+    rng = random.Random(9)
+    text = "\n\n\n".join(sentence(rng, 8) for _ in range(3))
+    docs = texts(spark, [text, text, "\n"]).withColumn("n_chars", F.length("text").cast("long"))
+    assert {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()} == {0: text, 2: "\n"}
+
+
 @pytest.mark.parametrize("pass_words", [500_000, 20])
 def test_benchmark_words_are_found_like_by_trying_every_window(spark, pass_words):
     rng = random.Random(5)
