@@ -167,3 +167,24 @@ def file_time_filter(col: str, watermark: str | None) -> "F.Column":
     if watermark is None:
         return F.lit(True)
     return F.col(col) > F.lit(watermark).cast("timestamp")
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replaces a whole table at once.
+
+    The rows go to a folder of their own, which readers take only after the
+    marker written last.  A stopped run leaves the table as it was, and a run
+    repeated replaces it and never adds to it.  Earlier versions stay for
+    readers that have begun on them.
+    """
+    spark = df.sparkSession
+    done = f"{path}/_versions"
+    last = spark.read.schema("version long").parquet(done).agg(F.max("version")).first()[0] if _exists(spark, done) else 0
+    df.write.mode("overwrite").parquet(f"{path}/version={last + 1}")
+    spark.createDataFrame([(last + 1,)], "version long").coalesce(1).write.mode("append").parquet(done)
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table that ``replace_table`` writes."""
+    last = spark.read.schema("version long").parquet(f"{path}/_versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path}/version={last}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conflux.functions.keys import normalize_sku, strip
 from conflux.operators.changes import current_state, decode_changes, latest_changes
+from conflux.operators.history import versions
 from conflux.session import job
 from conflux.sources.tables import read_table
 
@@ -100,6 +101,34 @@ def cdc_extract_drift(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("kind").isNotNull())
 
 
+#: Log positions in a bucket of an order's history: about a day of this feed.
+HISTORY_SPAN = 1 << 43
+
+
+def order_versions(messages: DataFrame, span: int = HISTORY_SPAN) -> DataFrame:
+    """Every version of every order in a change stream, with its period of validity.
+
+    Changes apply in the order of the log.  Repeated messages count once and
+    tombstones and broken messages not at all, so neither redelivery nor the
+    order of arrival matters.
+    """
+    changes = decode_changes(messages).where(F.col("valid") & (F.col("table_name") == "orders"))
+    state = ["order_status", "total_amount_pence"]
+    changes = changes.select(
+        F.coalesce("c.after.order_id", "c.before.order_id").alias("order_id"), F.col("c.source.lsn").alias("lsn"),
+        F.struct(F.timestamp_millis("c.source.ts_ms").alias("at"), (F.col("c.op") == "d").alias("deleted"), *(F.col(f"c.after.{f}") for f in state)).alias("change"),
+    ).where(F.col("order_id").isNotNull())
+    once = changes.groupBy("order_id", "lsn").agg(F.min("change").alias("change")).select("order_id", "lsn", "change.*")
+    found = versions(once, "order_id", "lsn", "at", state, "deleted", span)
+    return found.withColumn("is_current", F.col("valid_to").isNull())
+
+
+@job
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each order with its period of validity, for reports on the state at any time."""
+    return order_versions(read_table(spark, root, "row_changes"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
 _WINNERS_SQL = """
@@ -174,3 +203,20 @@ with c as (select key_id as order_id, op = 'd' as deleted,
            from c full join e on c.order_id = e.order_id)
 select * from j where kind is not null
 """
+
+ORDER_STATUS_HISTORY_SQL = """
+with v as (select coalesce(try_cast(json_extract(value, '$.after.order_id') as bigint), try_cast(json_extract(value, '$.before.order_id') as bigint)) as order_id,
+                  try_cast(json_extract(value, '$.source.lsn') as bigint) as lsn, make_timestamp(try_cast(json_extract(value, '$.source.ts_ms') as bigint) * 1000) as changed_at,
+                  json_extract_string(value, '$.op') = 'd' as deleted, json_extract_string(value, '$.after.order_status') as order_status,
+                  try_cast(json_extract(value, '$.after.total_amount_pence') as bigint) as total_amount_pence
+           from row_changes where value is not null and json_valid(value) and json_extract_string(value, '$.source.table') = 'orders'),
+     o as (select distinct on (order_id, lsn) * from v where order_id is not null and lsn is not null),
+     p as (select *, lag(deleted) over w as was_deleted, lag(order_status) over w as old_status, lag(total_amount_pence) over w as old_total
+           from o window w as (partition by order_id order by lsn)),
+     e as (select *, lead(changed_at) over (partition by order_id order by lsn) as valid_to from p
+           where case when deleted then not coalesce(was_deleted, true)
+                      else coalesce(was_deleted, true) or order_status is distinct from old_status or total_amount_pence is distinct from old_total end)
+select order_id, (row_number() over (partition by order_id order by lsn))::integer as version, order_status, total_amount_pence, changed_at as valid_from, valid_to,
+       valid_to is null as is_current
+from e where not deleted
+"""

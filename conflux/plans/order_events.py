@@ -202,3 +202,12 @@ select hour, ((pos - 1) // 1000 + 1)::int as seq, count(*) as count,
             order by event_time, message_id) as records
 from n group by hour, seq
 """
+
+STREAM_OVERDUE_ORDERS_SQL = f"""
+with e as (select * from ({_TIMED_SQL})),
+     o as (select order_id, min(event_time) filter (where event_type = 'order.confirmed') as confirmed_at,
+                  min(event_time) filter (where event_type in ('order.shipped', 'order.delivered', 'order.cancelled', 'order.refunded', 'order.failed')) as closed_at
+           from e where order_id is not null group by order_id)
+select order_id, confirmed_at, confirmed_at + interval 48 hour as due_at, closed_at from o
+where confirmed_at + interval 48 hour <= (select max(event_time) from e) and (closed_at is null or closed_at > confirmed_at + interval 48 hour)
+"""
