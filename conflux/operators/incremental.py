@@ -169,6 +169,36 @@ def file_time_filter(col: str, watermark: str | None) -> "F.Column":
     return F.col(col) > F.lit(watermark).cast("timestamp")
 
 
+def load_deliveries(spark: SparkSession, raw: str, lake: str, source: str, entity: str) -> LoadResult:
+    """Appends the delivered Parquet files of one entity that no earlier load took.
+
+    Files lie under ``raw`` by source, arrival date and entity.  What is new is
+    told by name and not by time, so files that arrive late or within the same
+    moment are neither missed nor taken twice, and only new ones are opened.
+    The names are kept with the batch.  They count, as the rows do, once the
+    load log names it, and a load that stopped before that is redone into the
+    same folders.
+    """
+    folders = f"{raw}/source={source}/arrival_date=*/entity={entity}"
+    done = load_log(spark, lake).where((F.col("source") == source) & (F.col("entity") == entity))
+    state = done.agg(F.count("*").alias("loads"), F.max("last_file_ts").alias("last")).first()
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folders).select("path", "modificationTime")
+    taken = f"{lake}/_files/{source}/{entity}"
+    if state["loads"]:
+        known = spark.read.schema("path string, batch_id string").parquet(taken).join(done.select("batch_id"), "batch_id", "left_semi")
+        files = files.join(known, "path", "left_anti")
+    new = files.collect()
+    if not new:
+        return LoadResult(source, entity, None, 0, state["last"], state["last"])
+    batch_id = batch_id_for(source, entity, str(state["loads"]))
+    names = spark.createDataFrame([(r["path"],) for r in new], "path string")
+    names.coalesce(1).write.mode("overwrite").parquet(f"{taken}/batch_id={batch_id}")
+    rows = write_batch(spark.read.option("mergeSchema", "true").parquet(*(r["path"] for r in new)), lake, entity, batch_id)
+    last = max([str(r["modificationTime"]) for r in new] + [state["last"] or ""])
+    commit(spark, lake, source, entity, batch_id, state["last"], last, rows)
+    return LoadResult(source, entity, batch_id, rows, state["last"], last)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replaces a whole table at once.
 
