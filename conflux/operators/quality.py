@@ -36,6 +36,17 @@ def split_quarantine(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[Da
     return tagged.where(F.col("is_good")), tagged.where(~F.col("is_good"))
 
 
+def split_table(tagged: DataFrame, flag: str, path: str) -> DataFrame:
+    """Writes good and rejected rows to folders of their own in one pass, and reads both back.
+
+    Rejected rows get the time in ``quarantined_at``.
+    """
+    stamped = tagged.withColumn("quarantined_at", F.when(~F.col(flag), F.current_timestamp()))
+    stamped.write.mode("overwrite").partitionBy(flag).parquet(path)
+    schema = stamped.schema
+    return tagged.sparkSession.read.schema(schema).parquet(path)
+
+
 def rejection_rate(tagged: DataFrame, by: list[Column | str], threshold: float, places: int = 6) -> DataFrame:
     """Rows, rejected rows and their rate per group, with an alert above ``threshold``."""
     out = tagged.groupBy(*by).agg(

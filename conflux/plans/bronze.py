@@ -32,7 +32,9 @@ from conflux.operators.flatten import (
 from conflux.operators.incremental import (
     _exists,
     _table_path,
+    batch_id_for,
     file_time_filter,
+    get_watermark,
     load_incremental,
     load_log,
     read_bronze,
@@ -101,8 +103,8 @@ def bronze_load_partner_sales(spark: SparkSession, root: str, lake: str | None =
 
 
 def supplier_catalog_rows(files: DataFrame) -> DataFrame:
-    """Supplier CSV lines in the ten-column supplier catalog shape, all text."""
-    rows = supplier_rows(files)
+    """Supplier CSV lines in the ten-column supplier catalog shape, all text; other files give no rows."""
+    rows = supplier_rows(files.where("format = 'csv'"))
     return rows.select(
         "supplier_id", *SUPPLIER_FIELDS,
         F.lit(None).cast("string").alias("rrp_gbp"),
@@ -116,41 +118,43 @@ def supplier_catalog_rows(files: DataFrame) -> DataFrame:
 def bronze_load_supplier_catalog(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Supplier drops of every header layout and encoding in one catalog table.
 
-    Every file version is tracked through the file-time watermark, so no
+    Every file version of every format moves the file-time watermark, so no
     drop is appended twice.
     """
-    return _load_landed(spark, root, lake, "supplier_files", "supplier_catalog", supplier_catalog_rows, ["csv"])
+    return _load_landed(spark, root, lake, "supplier_files", "supplier_catalog", supplier_catalog_rows)
 
 
 @job
 def bronze_load_invoices(spark: SparkSession, root: str, lake: str | None = None, dedupe: bool = False) -> DataFrame:
     """Invoices from JSON envelopes and XML exports in one typed table.
 
-    Each format keeps its own watermark.  Files that do not parse go to a
-    quarantine table with their path and reason.  ``dedupe`` keeps one row
-    per invoice number (the two exports carry the same invoices).
+    Each format keeps its own watermark.  New files that do not parse go to a
+    quarantine table with their path and reason, in a folder named for the load.
+    ``dedupe`` keeps one row per invoice number (the two exports carry the same
+    invoices).
     """
     from conflux.operators.markup import well_formed_xml
 
     lake = lake or scratch_dir(spark, "lake")
     files = landed(spark, root, "erp_invoices")
-    for fmt in ("json", "xml"):
+    probe = F.from_json("content", "struct<count:bigint,_corrupt:string>", {"columnNameOfCorruptRecord": "_corrupt"})
+    broken = {
+        "json": (probe.isNull() | probe["_corrupt"].isNotNull(), "invalid_json"),
+        "xml": (~well_formed_xml(F.col("content"), "Invoice"), "incomplete_xml"),
+    }
+    for fmt, (bad, reason) in broken.items():
         of_format = files.where(F.col("format") == fmt)
+        done = get_watermark(spark, lake, f"erp_invoices/{fmt}", "invoices", None)
+        rejected = of_format.where(file_time_filter("modified_at", done) & bad).select(
+            "path", "modified_at", "format", F.lit(reason).alias("reason"), F.current_timestamp().alias("quarantined_at")
+        )
+        rejected.write.mode("overwrite").parquet(f"{lake}/invoices_quarantine/batch_id={batch_id_for(f'erp_invoices/{fmt}', 'invoices', done)}")
         load_incremental(
             spark, lake, f"erp_invoices/{fmt}", "invoices",
             new_rows=lambda wm, f=of_format: f.where(file_time_filter("modified_at", wm)),
             transform=lambda df: invoice_rows(df, keep=[]),
             progress_col="modified_at", default_watermark=None,
         )
-    probe = F.from_json("content", "struct<count:bigint,_corrupt:string>", {"columnNameOfCorruptRecord": "_corrupt"})
-    bad_json = (F.col("format") == "json") & (probe.isNull() | probe["_corrupt"].isNotNull())
-    bad_xml = (F.col("format") == "xml") & ~well_formed_xml(F.col("content"), "Invoice")
-    quarantine = files.where(bad_json | bad_xml).select(
-        "path", "modified_at", "format",
-        F.when(bad_json, "invalid_json").otherwise("incomplete_xml").alias("reason"),
-        F.current_timestamp().alias("quarantined_at"),
-    )
-    quarantine.write.mode("overwrite").parquet(f"{lake}/invoices_quarantine")
     out = read_bronze(spark, lake, "invoices")
     out = out if out is not None else invoice_rows(files.limit(0), keep=[])
     if dedupe:

@@ -258,10 +258,12 @@ def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
     )
     stock_text = strip("stock_qty")
     digits = stock_text.rlike(r"^[0-9]+$")
-    stock_num = F.when(digits, stock_text.try_cast("long"))
+    # Told by the digits: a number too long for any type is as much a placeholder as 999.
+    stock_digits = F.regexp_replace(stock_text, "^0+(?=.)", "")
+    is_sentinel = (F.length(stock_digits) > 3) | (stock_digits == "999")
     stock_reason = (
         F.when(stock_text.isNull() | (stock_text == ""), "missing")
-        .when(digits & (stock_num >= 999), "sentinel")
+        .when(digits & is_sentinel, "sentinel")
         .when(digits, "ok")
         .when(F.lower(stock_text) == "many", "text")
         .when(stock_text.rlike(r"^-[0-9]+$"), "sentinel")
@@ -271,7 +273,7 @@ def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
         "path", "line_no",
         F.when(cost_reason == "ok", F.round(cost_num * 100, 0).cast("long")).alias("cost_pence"),
         cost_reason.alias("cost_reason"),
-        F.when(stock_reason == "ok", stock_num.cast("int")).alias("stock_qty"),
+        F.when(stock_reason == "ok", stock_digits.try_cast("int")).alias("stock_qty"),
         stock_reason.alias("stock_reason"),
     )
 

@@ -11,6 +11,7 @@ from conflux.operators.quality import (
     order_line_rules,
     rejection_rate,
     rule_counts,
+    split_table,
     uniqueness_violations,
     with_reasons,
 )
@@ -133,9 +134,9 @@ from shop_orders o left join l using (order_id)
 
 @job
 def silver_orders(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Conformed orders: valid rows to the silver table, the rest quarantined with reasons.
+    """Conformed orders: valid rows and, with their reasons, quarantined ones, dealt into two folders by one write.
 
-    Each run overwrites both tables, so a rerun replaces rather than duplicates.
+    Each run overwrites both, so a rerun replaces rather than duplicates.
     """
     lake = lake or scratch_dir(spark, "silver")
     orders = read_table(spark, root, "shop_orders")
@@ -160,16 +161,7 @@ def silver_orders(spark: SparkSession, root: str, lake: str | None = None) -> Da
         (F.col("lines_total_pence") == total).alias("totals_match"),
         F.col("is_good").alias("valid"), "created_at", "reasons",
     )
-    good_path, bad_path = f"{lake}/silver_orders", f"{lake}/quarantine_orders"
-    tagged.write.mode("overwrite").partitionBy("valid").parquet(f"{lake}/_conformed")
-    staged = spark.read.parquet(f"{lake}/_conformed").withColumn("valid", F.col("valid").cast("boolean"))
-    staged.where(F.col("valid")).drop("reasons").write.mode("overwrite").parquet(good_path)
-    staged.where(~F.col("valid")).withColumn("quarantined_at", F.current_timestamp()).write.mode("overwrite").parquet(bad_path)
-    cols = ["order_id", "customer_id", "status", "currency", "total_amount_pence", "lines_total_pence",
-            "totals_match", "valid", "created_at"]
-    good = spark.read.parquet(good_path).withColumn("valid", F.lit(True))
-    bad = spark.read.parquet(bad_path).withColumn("valid", F.lit(False))
-    return good.select(*cols).unionByName(bad.select(*cols))
+    return split_table(tagged, "valid", f"{lake}/silver_orders").select(*(c for c in tagged.columns if c != "reasons"))
 
 
 @job
@@ -462,22 +454,12 @@ def lookup_price(spark: SparkSession, root: str, default_price_pence: int | None
 def quarantine_order_lines(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Order lines split into good and rejected rows; rejected rows carry every reason.
 
-    Good rows go to the clean table and rejected rows, with their load time,
-    to the quarantine table; the result lists both, which add up to the input.
+    One write deals good rows and rejected rows, which carry their load time,
+    into two folders of the checked table; together they are the input.
     """
     lake = lake or scratch_dir(spark, "quarantine")
     tagged = with_reasons(read_table(spark, root, "order_lines"), order_line_rules())
-    tagged.write.mode("overwrite").partitionBy("is_good").parquet(f"{lake}/_tagged")
-    staged = spark.read.parquet(f"{lake}/_tagged").withColumn("is_good", F.col("is_good").cast("boolean"))
-    staged.where(F.col("is_good")).drop("reasons").write.mode("overwrite").parquet(f"{lake}/order_lines_clean")
-    staged.where(~F.col("is_good")).withColumn("quarantined_at", F.current_timestamp()).write.mode(
-        "overwrite"
-    ).parquet(f"{lake}/order_lines_quarantine")
-    good = spark.read.parquet(f"{lake}/order_lines_clean").select(
-        "item_id", F.lit(True).alias("is_good"), F.array().cast("array<string>").alias("reasons")
-    )
-    bad = spark.read.parquet(f"{lake}/order_lines_quarantine").select("item_id", F.lit(False).alias("is_good"), "reasons")
-    return good.unionByName(bad)
+    return split_table(tagged, "is_good", f"{lake}/order_lines_checked").select("item_id", "is_good", "reasons")
 
 
 @job
