@@ -1,9 +1,10 @@
 """Groups of near-duplicate documents, by MinHash signatures and confirmed on whole texts.
 
-Every text is a set of word shingles and has a signature of 24 minima; two
+Every text is a set of word shingles and has a signature of 64 minima; two
 sets agree in a coordinate with a probability equal to their similarity.
-Documents are posted under their (coordinate, value) pairs, and documents that
-collide often enough are compared.
+Documents are posted under their (coordinate, value) pairs of the first 24, and
+documents that collide often enough there and agree in 34 of all 64 are
+compared by their whole texts.
 
 * *Copies first.*  Texts with equal sets are one entry from then on.
 * *Prefix.*  Values are ordered from rare to frequent, and an entry is posted
@@ -15,11 +16,13 @@ collide often enough are compared.
   of different groups are paired.  A large group of near copies so costs a
   comparison for each member, not for each pair.
 * *Crowds.*  Where many entries outside a list's main group are left, they are
-  packed into blocks and compared block by block inside the tasks, which
-  return links and no pairs.
+  packed into blocks and compared block by block inside the tasks: first by
+  their signatures, and then by their texts where a signature has a partner in
+  another group.  The tasks return links and no pairs.
 
-A pair at the similarity of 0.8 agrees in fewer than 8 coordinates once in ten
-million times; more similar pairs yet more rarely.
+A pair at the similarity of 0.8 agrees in fewer than 8 of 24 coordinates once in
+ten million times and in fewer than 34 of 64 once in a million times; more
+similar pairs yet more rarely.
 """
 
 from __future__ import annotations
@@ -40,12 +43,16 @@ from conflux.operators.graph import component_roots
 from conflux.session import save_and_read
 
 COORDINATES, MATCHES, PREFIX_MATCHES = 24, 8, 3
+#: Coordinates of a whole signature, and how many must agree before texts are compared.
+ALL_COORDINATES, AGREEING = 64, 34
 POSTED = COORDINATES - MATCHES + PREFIX_MATCHES
 #: Values more frequent than one in so many postings are ordered by their frequency; there are at most as many.
 FREQUENT = 20_000
 #: A list with more pairs to compare than this is compared in blocks of about so many shingles.
 CROWD_PAIRS, BLOCK_SHINGLES = 5_000, 60_000
-MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Signatures in a block.
+BLOCK_SIGNATURES = 2_000
+MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, ALL_COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -72,11 +79,11 @@ def shingles(text: str, width: int) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """The upper halves of the minima under ``COORDINATES`` orders; empty for an empty set."""
+    """The upper halves of the minima under ``ALL_COORDINATES`` orders; empty for an empty set."""
     if not len(hashes):
-        return np.zeros(0, dtype=np.int64)
-    least = [(hashes[i : i + 4096, None] * MULTIPLIERS).min(axis=0) for i in range(0, len(hashes), 4096)]
-    return (np.min(least, axis=0) >> np.uint64(32)).astype(np.int64)
+        return np.zeros(0, dtype=np.int32)
+    least = [(hashes[i : i + 1024, None] * MULTIPLIERS).min(axis=0) for i in range(0, len(hashes), 1024)]
+    return (np.min(least, axis=0) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _describe(width: int):
@@ -119,6 +126,42 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
     return joined.mapInArrow(run, T.StructType([pairs.schema["a"], pairs.schema["b"]]))
 
 
+def in_two_groups(crowds: DataFrame) -> DataFrame:
+    """``crowd`` and ``id`` of the entries whose signature agrees with one of another group in the same crowd.
+
+    ``crowds`` has crowd, id, root, signature and stray; only pairs with a stray are compared.
+    """
+    sizes = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK_SIGNATURES).alias("blocks"))
+    dealt = crowds.join(save_and_read(sizes, "crowds"), "crowd").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    packed = F.collect_list(F.struct("id", F.xxhash64("root").alias("root"), "signature"))
+    blocks = [
+        save_and_read(rows.groupBy("crowd", "block").agg(packed.alias(name)), "signature-blocks").drop("block")
+        for name, rows in (("strays", dealt.filter("stray")), ("others", dealt))
+    ]
+    pairs = blocks[0].join(blocks[1], "crowd").select("crowd", "strays", "others").repartition(F.xxhash64("strays"), F.xxhash64("others"))
+    schema = T.StructType([crowds.schema["crowd"], crowds.schema["id"]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                ids, roots, signs = [], [], []
+                for side in (1, 2):
+                    members = batch.column(side)[k].values
+                    ids.append(members.field("id"))
+                    roots.append(members.field("root").to_numpy())
+                    signs.append(members.field("signature").flatten().to_numpy().reshape(-1, ALL_COORDINATES))
+                has = [np.zeros(len(r), dtype=bool) for r in roots]
+                for i, (own, root) in enumerate(zip(signs[0], roots[0], strict=True)):
+                    alike = ((signs[1] == own).sum(axis=1) >= AGREEING) & (roots[1] != root)
+                    has[0][i] = alike.any()
+                    has[1] |= alike
+                found = pa.concat_arrays([side.filter(pa.array(h)) for side, h in zip(ids, has, strict=True)])
+                crowd = pa.array([batch.column(0)[k].as_py()] * len(found), batch.column(0).type)
+                yield pa.RecordBatch.from_arrays([crowd, found], names=schema.names)
+
+    return pairs.mapInArrow(run, schema).distinct()
+
+
 def crowd_links(crowds: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between different groups within each crowd, one for a document and another group at most.
 
@@ -160,7 +203,9 @@ def crowd_links(crowds: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _postings(entries: DataFrame) -> DataFrame:
     """``id``, ``n`` and ``value`` for the ``POSTED`` rarest coordinate values of every entry."""
-    values = entries.select(F.explode(F.transform("signature", lambda v, i: F.shiftleft(i.cast("long"), 32) + v)).alias("value"))
+    first = F.slice("signature", 1, COORDINATES)
+    unsigned = lambda v: v.cast("long").bitwiseAND(F.lit((1 << 32) - 1))
+    values = entries.select(F.explode(F.transform(first, lambda v, i: F.shiftleft(i.cast("long"), 32) + unsigned(v))).alias("value"))
     least = F.lit(entries.count() * COORDINATES / FREQUENT)
     frequent = values.groupBy("value").count().filter((F.col("count") > least) & (F.col("count") > 1)).collect()
     frequent.sort(key=lambda r: r["value"])
@@ -174,7 +219,8 @@ def _postings(entries: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            matrix = batch.column(2).flatten().to_numpy().reshape(-1, COORDINATES) + (np.arange(COORDINATES) << 32)
+            signs = batch.column(2).flatten().to_numpy().reshape(-1, ALL_COORDINATES)[:, :COORDINATES]
+            matrix = signs.astype(np.uint32).astype(np.int64) + (np.arange(COORDINATES) << 32)
             weight = np.zeros(matrix.shape, dtype=np.int64)
             if len(known):
                 at = np.minimum(np.searchsorted(known, matrix), len(known) - 1)
@@ -200,7 +246,7 @@ def duplicate_groups(
     """
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     added = T.StructType().add("n", "long").add("sum", "long").add("xor", "long")
-    added = added.add("signature", T.ArrayType(T.LongType()))
+    added = added.add("signature", T.ArrayType(T.IntegerType()))
     described = save_and_read(map_texts(docs, "text", lambda: _describe(width), added, ("id",)), "signatures")
     linkable = described.filter("n > 0 and id is not null")
     copies = save_and_read(linkable.groupBy("n", "sum", "xor").agg(F.min("id").alias("entry")), "copies")
@@ -209,10 +255,11 @@ def duplicate_groups(
     postings = save_and_read(_postings(entries), "postings")
 
     def agreeing(pairs: DataFrame) -> DataFrame:
-        """Pairs that agree in at least ``MATCHES`` coordinates."""
-        signs = [entries.select(F.col("id").alias(c), F.col("signature").alias(f"sign_{c}")) for c in "ab"]
+        """Pairs of sets of like size that agree in at least ``AGREEING`` coordinates."""
+        signs = [entries.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("signature").alias(f"sign_{c}")) for c in "ab"]
         agree = F.aggregate(F.zip_with("sign_a", "sign_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
-        return pairs.join(signs[0], "a").join(signs[1], "b").filter(agree >= MATCHES).select("a", "b")
+        like = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+        return pairs.join(signs[0], "a").join(signs[1], "b").filter(like & (agree >= AGREEING)).select("a", "b")
 
     def alike(pairs: DataFrame) -> DataFrame:
         """Pairs that are similar by their signatures and then by their whole texts."""
@@ -252,6 +299,8 @@ def duplicate_groups(
     more = alike(pairs.filter(F.col("count") >= PREFIX_MATCHES).select("a", "b"))
     crowds = members.filter("crowded").select(F.col("main").alias("crowd"), "id", "root", "n").distinct()
     crowds = save_and_read(crowds.withColumn("stray", F.col("root") != F.col("crowd")), "crowds")
+    alike_ids = save_and_read(in_two_groups(crowds.join(entries.select("id", "signature"), "id")), "crowds")
+    crowds = save_and_read(crowds.join(alike_ids, ["crowd", "id"], "left_semi"), "crowds")
     crowds = save_and_read(docs.join(crowds, "id").dropDuplicates(["crowd", "id"]), "crowds")
     more = more.union(save_and_read(crowd_links(crowds, width, percent), "links"))
 

@@ -89,6 +89,19 @@ def test_near_duplicate_groups_match_brute_force(spark):
     }
 
 
+def test_crowded_lists_lose_no_group(spark, monkeypatch):
+    """Documents that share a long passage crowd the same lists; pairs among them are near copies."""
+    monkeypatch.setattr(near_duplicates, "CROWD_PAIRS", 20)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 7)
+    rng = random.Random(12)
+    passage, values = sentence(rng, 60), []
+    for _ in range(25):
+        own = sentence(rng, 50)
+        values += [f"{passage} {own}", f"{passage} {own} and more"]
+    found = near_duplicates.duplicate_groups(texts(spark, values), width=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(50)}
+
+
 def test_operators_accept_an_empty_table(spark):
     empty = texts(spark, ["x"]).limit(0)
     assert near_duplicates.duplicate_groups(empty).count() == 0
