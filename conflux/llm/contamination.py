@@ -95,9 +95,10 @@ def find_benchmark(
     passes = max(1, math.ceil(sizes / pass_words))
     added = T.StructType().add("n", "long").add("at", T.ArrayType(T.IntegerType())).add("of", T.ArrayType(T.StringType()))
     none = F.array().cast("array<int>"), F.array().cast("array<string>")
+    names = ["text" if c == text_col else f"kept_{i}" for i, c in enumerate(keep)]
     state = docs.select(
-        *(F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)),
-        F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"), none[0].alias("hit"), none[1].alias("items"),
+        *(F.col(c).alias(name) for c, name in zip(keep, names, strict=True)),
+        *([] if text_col in keep else [F.col(text_col).alias("text")]), F.lit(0).cast("long").alias("n_words"), none[0].alias("hit"), none[1].alias("items"),
     )
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item"), F.lit(passes)) == k)
@@ -117,7 +118,7 @@ def find_benchmark(
             return run
 
         last = k == passes - 1
-        kept = [c for c in state.columns if not (last and c == "text")]
+        kept = [c for c in state.columns if not (last and c == "text" and text_col not in keep)]
         state = map_texts(state, "text", make, added, tuple(kept)).select(
             *(c for c in kept if c not in ("n_words", "hit", "items")),
             F.col("n").alias("n_words"),
@@ -128,7 +129,7 @@ def find_benchmark(
             state = save_and_read(state, "benchmark-pass")
     n_hit = F.size("hit").cast("long")
     return state.select(
-        *(F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)),
+        *(F.col(name).alias(c) for c, name in zip(keep, names, strict=True)),
         "n_words",
         n_hit.alias("n_hit"),
         F.array_sort("items").alias("items"),

@@ -28,9 +28,11 @@ def map_texts(
     """``keep`` columns of every row and the columns ``added`` that a function gives for its text.
 
     ``make`` is called once in each task and returns the function, which takes
-    a list of texts (null as empty) and returns one list per added column.
+    a list of texts (null as empty) and returns one list per added column.  A
+    text that is kept as well is sent once.
     """
-    source = df.select(*keep, text_col)
+    source = df.select(*keep, *(() if text_col in keep else (text_col,)))
+    text_at = source.columns.index(text_col)
     schema = T.StructType([*(source.schema[c] for c in keep), *added.fields])
     arrow = to_arrow_schema(schema)
     n = len(keep)
@@ -40,7 +42,7 @@ def map_texts(
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
-                new = score([t or "" for t in part.column(n).to_pylist()])
+                new = score([t or "" for t in part.column(text_at).to_pylist()])
                 columns = [part.column(i).cast(arrow.field(i).type) for i in range(n)]
                 columns += [pa.array(v, arrow.field(n + i).type) for i, v in enumerate(new)]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
