@@ -104,18 +104,17 @@ def commit(spark: SparkSession, lake: str, source: str, entity: str, batch_id: s
 def read_bronze(spark: SparkSession, lake: str, table: str, entity: str | None = None) -> DataFrame | None:
     """Rows of committed batches of a bronze table, with new columns admitted.
 
-    The committed batch ids are a handful of values (one per load), so the
-    filter prunes partitions at planning time.
+    Batches are matched with the load log by a join, which prunes folders at
+    run time, so a long history of loads never passes the driver.
     """
     log = load_log(spark, lake)
     if entity is not None:
         log = log.where(F.col("entity") == entity)
-    ids = [r["batch_id"] for r in log.select("batch_id").distinct().collect()]
     path = _table_path(lake, table)
-    if not ids or not _exists(spark, path):
+    if not _exists(spark, path) or log.isEmpty():
         return None
     df = spark.read.option("mergeSchema", "true").parquet(path)
-    return df.where(F.col("batch_id").isin(ids)).drop("batch_id")
+    return df.join(log.select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
 
 
 @dataclass
