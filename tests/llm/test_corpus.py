@@ -132,6 +132,42 @@ def test_all_lines_that_meet_are_compared(spark, monkeypatch):
     assert {r.doc_id for r in rows if r.lines_removed} == set(range(30, 60))
 
 
+def test_lines_link_like_by_comparing_all_pairs(spark):
+    """Lines of 4 to 400 words, each again with one typo and once cut short."""
+
+    def distance(a, b):
+        row = np.arange(len(b) + 1)
+        codes, places = np.array([ord(c) for c in b]), np.arange(len(b) + 1)
+        for i, c in enumerate(a, 1):
+            new = np.minimum(row[1:] + 1, row[:-1] + (codes != ord(c)))
+            row = np.minimum.accumulate(np.concatenate([[i], new]) - places) + places
+        return row[-1]
+
+    rng = random.Random(8)
+    lines = [sentence(rng, n) for n in (4, 5, 6, 9, 30, 150, 400)]
+    typo = lambda line, step: " ".join(w if i % step else w[:-1] + "z" for i, w in enumerate(line.split()))
+    lines += [typo(line, 400) for line in lines] + [line[: len(line) * 3 // 4] for line in lines]
+    rows = line_duplicates.remove_repeated_lines(texts(spark, lines)).collect()
+    near = lambda a, b: 5 * distance(a, b) <= max(len(a), len(b))
+    copies = {i for i, a in enumerate(lines) if len(a.split()) >= 5 and any(len(b.split()) >= 5 and near(a, b) for b in lines[:i])}
+    assert {r.doc_id for r in rows if r.lines_removed} == copies and len(copies) == 6
+
+
+def test_long_lines_are_compared_by_characters_too(spark):
+    rng = random.Random(12)
+    words = [sentence(rng, n).split() for n in (100, 200, 1000)]
+    heavy = ["extraordinary", "circumstances", "notwithstanding", "respectability", "neighbourhood"]
+    lines = [" ".join(heavy + line) for line in words] + [" ".join(heavy + [w if i % 4 else w[:-1] + "z" for i, w in enumerate(line)]) for line in words]
+    rows = line_duplicates.remove_repeated_lines(texts(spark, lines)).collect()
+    assert {r.doc_id for r in rows if r.lines_removed} == {3, 4, 5}
+
+
+def test_letters_count_as_words_where_no_spaces_stand(spark):
+    line = "今日はとても良い天気ですね"
+    rows = line_duplicates.remove_repeated_lines(texts(spark, [line, f"{line}。", "今日は", "今日は"])).collect()
+    assert {r.doc_id: r.lines_removed for r in rows} == {0: 0, 1: 1, 2: 0, 3: 0}
+
+
 def test_lines_with_other_numbers_stay(spark):
     values = [f"the mill sold {n} tons of flour to the town in {year}" for n, year in ((310, 1950), (325, 1951), (310, 1950))]
     rows = line_duplicates.remove_repeated_lines(texts(spark, values)).collect()
