@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -138,6 +140,58 @@ def product_360(spark: SparkSession, root: str) -> DataFrame:
     return products.fillna(0, ["units_sold", "revenue_pence", "reviews"])
 
 
+#: Days that a forecast covers, periods of that length that are looked at, and how many of them are forecast to compare models.
+FORECAST_DAYS, FORECAST_PERIODS, FORECAST_TRIALS = 14, 13, 4
+#: Models: the mean of so many periods, times a factor below 1 since most products sell less than their mean.
+MODELS = [(k, share) for k in (1, 2, 3, 4, 6, 9) for share in (1.0, 0.9, 0.8, 0.7)]
+
+
+def forecast_units(sales: DataFrame, last: dt.date) -> DataFrame:
+    """``product_sku`` and ``units``: the expected sales of the 14 days after ``last``, learned from the days up to it.
+
+    ``sales`` has product_sku, day and units.  Every model forecasts the latest
+    periods from those before them, and the one with the smallest sum of
+    errors over all products makes the forecast.
+    """
+    period = F.floor(F.date_diff(F.lit(last), F.col("day")) / FORECAST_DAYS)
+    known = sales.where(F.col("day") <= F.lit(last)).withColumn("period", period)
+    full = F.floor((F.date_diff(F.lit(last), F.min("day")) + 1) / FORECAST_DAYS)
+    periods = min(known.agg(full).first()[0] or 1, FORECAST_PERIODS)
+    units = [F.coalesce(F.sum(F.when(F.col("period") == i, F.col("units"))), F.lit(0)).alias(f"p{i}") for i in range(periods)]
+    history = save_and_read(known.groupBy("product_sku").agg(*units), "demand")
+
+    def expect(first: int, k: int, share: float) -> Column:
+        return sum((F.col(f"p{i}") for i in range(first, first + k)), F.lit(0)) * F.lit(share / k)
+
+    trials = max(1, min(FORECAST_TRIALS, periods // 2))
+    models = [(k, share) for k, share in MODELS if trials + k <= periods]
+    best = (1, 1.0)
+    if models:
+        errors = [F.sum(sum((F.abs(F.col(f"p{i}") - expect(i + 1, k, share)) for i in range(trials)), F.lit(0.0))) for k, share in models]
+        sums = history.agg(*(e.alias(f"e{i}") for i, e in enumerate(errors))).first()
+        best = min(zip(models, sums), key=lambda found: found[1] or 0)[0]
+    return history.select("product_sku", expect(0, *best).cast("double").alias("units"))
+
+
+@job
+def forecast_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's expected units in the next two weeks, beside a forecast of the last two weeks and what they brought.
+
+    Products that had not been sold before a period are expected to sell nothing in it.
+    """
+    lines = read_table(spark, root, "order_lines").where((F.col("quantity") > 0) & (F.col("quantity") < MOST_UNITS))
+    sku = normalize_sku("product_sku").alias("product_sku")
+    sales = lines.groupBy(sku, F.col("created_at").cast("date").alias("day")).agg(F.sum("quantity").cast("long").alias("units"))
+    sales = save_and_read(sales.where("product_sku is not null"), "daily-sales")
+    last = sales.agg(F.max("day")).first()[0] or dt.date(1970, 1, 1)
+    before = last - dt.timedelta(days=FORECAST_DAYS)
+    tested = F.when(F.col("day") > F.lit(before), F.col("units")).otherwise(0)
+    result = sales.groupBy("product_sku").agg(F.sum(tested).alias("actual_units"))
+    for name, end in (("forecast_units", before), ("next_units", last)):
+        result = result.join(forecast_units(sales, end).withColumnRenamed("units", name), "product_sku", "left")
+    return result.fillna(0.0, ["forecast_units", "next_units"])
+
+
 #: The systems an order passes through, in that order.
 TRACE_SOURCES = ["orders", "events", "payments", "charges", "shipments", "invoices"]
 

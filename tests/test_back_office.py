@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from conflux.functions.keys import normalize_sku
 from conflux.plans import back_office as jobs
 from conflux.sources.tables import read_table
 from oracle import compare, duck
@@ -62,3 +63,23 @@ def test_erasing_twice_removes_nothing_more(spark, sf001):
     assert ids(tables[2]) == ids(cleaned["charges"])
     open_accounts = F.coalesce(F.lower(F.trim("account_status")) != "closed", F.lit(True))
     assert tables[0].where(open_accounts).exceptAll(cleaned["customers"]).count() == 0
+
+
+def test_forecast_is_no_worse_than_repeating_the_last_period(spark, sf001):
+    rows = {r.product_sku: r for r in jobs.forecast_demand(spark, sf001).collect()}
+    assert all(0 <= r.forecast_units < 1e9 and 0 <= r.next_units < 1e9 for r in rows.values())
+    lines = read_table(spark, sf001, "order_lines").where("quantity > 0 and quantity < 999")
+    age = F.date_diff(F.lit(lines.agg(F.max(F.col("created_at").cast("date"))).first()[0]), F.col("created_at").cast("date"))
+    repeated = lines.where(age.between(14, 27)).groupBy(normalize_sku("product_sku").alias("sku")).agg(F.sum("quantity").alias("n"))
+    repeated = {r.sku: r.n for r in repeated.collect()}
+    error = sum(abs(r.forecast_units - r.actual_units) for r in rows.values())
+    assert 0 < error <= sum(abs(repeated.get(sku, 0) - r.actual_units) for sku, r in rows.items())
+
+
+def test_forecast_takes_nothing_from_the_days_it_covers(spark):
+    start = dt.date(2025, 1, 1)
+    days = [("a", start + dt.timedelta(days=i), 2) for i in range(140)]
+    later = [("a", start + dt.timedelta(days=i), 50) for i in range(140, 150)]
+    known = spark.createDataFrame(days + later, "product_sku string, day date, units long")
+    assert [tuple(r) for r in jobs.forecast_units(known, days[-1][1]).collect()] == [("a", 28.0)]
+    assert jobs.forecast_units(known.limit(0), start).count() == 0
