@@ -8,7 +8,7 @@ one is dropped, and of equal ones the smallest id stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conflux.llm.texts import read_table
@@ -31,13 +31,21 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return kept.select("conv_id", F.col("n").cast("long").alias("n_turns"), "n_copies")
 
 
+def _without_marks(text: Column, marks: tuple[str, ...]) -> Column:
+    """The text with a backslash after the first character of every mark in it, so that it can't begin or end a turn."""
+    for mark in marks:
+        text = F.replace(text, F.lit(mark), F.lit(f"{mark[0]}\\{mark[1:]}"))
+    return text
+
+
 def format_chats(df: DataFrame, start: str = "<|im_start|>", end: str = "<|im_end|>") -> DataFrame:
     """``conv_id``, ``n_turns``, ``n_copies`` and ``text`` of every conversation that is not part of another.
 
     ``df`` has conv_id, turn, role and text.  A turn logged twice counts once.
     Turns come in the order of their number, null first, and by role and text
     where numbers repeat.  A null role is written as ``unknown`` and a null
-    text as empty; turns without a conversation id belong to none.
+    text as empty; turns without a conversation id belong to none.  Marks of
+    turns that stand in a role or text get a backslash after their first character.
     """
     turns = df.select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
@@ -49,7 +57,8 @@ def format_chats(df: DataFrame, start: str = "<|im_start|>", end: str = "<|im_en
         F.first("n_copies").alias("n_copies"),
         F.array_sort(F.collect_list(F.struct(F.col("turn").isNotNull().alias("numbered"), "turn", "role", "text"))).alias("turns"),
     )
-    line = F.transform("turns", lambda t: F.concat(F.lit(start), t["role"], F.lit("\n"), t["text"], F.lit(end)))
+    plain = lambda text: _without_marks(text, (start, end))
+    line = F.transform("turns", lambda t: F.concat(F.lit(start), plain(t["role"]), F.lit("\n"), plain(t["text"]), F.lit(end)))
     return told.select("conv_id", "n_turns", "n_copies", F.array_join(line, "\n").alias("text"))
 
 
