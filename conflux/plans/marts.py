@@ -118,13 +118,15 @@ def recommend(baskets: DataFrame, n: int = 10) -> DataFrame:
     """
     owned = save_and_read(baskets.select("customer_id", "sku").distinct(), "owned")
     related = owned.join(save_and_read(related_products(baskets), "related"), "sku")
-    related = related.groupBy("customer_id", F.col("other").alias("sku")).agg(F.sum("weight").alias("score"))
+    related = related.select("customer_id", F.col("other").alias("sku"), "weight")
     # One row for each product: the catalog fits one task.
     place = F.row_number().over(Window.orderBy(F.desc("n"), "sku"))
     popular = save_and_read(owned.groupBy("sku").agg(F.count("*").alias("n")).select("sku", place.alias("place")), "popular")
     asked = owned.groupBy("customer_id").agg(F.count("*").alias("n")).select("customer_id", F.explode(F.sequence(F.lit(1), F.col("n").cast("int") + n)).alias("place"))
-    rest = asked.join(popular, "place").select("customer_id", "sku", (-F.col("place").cast("double")).alias("score"))
-    both = related.unionByName(rest).groupBy("customer_id", "sku").agg(F.max("score").alias("score")).join(owned, ["customer_id", "sku"], "left_anti")
+    rest = asked.join(popular, "place").select("customer_id", "sku", "place")
+    # Relations are by far the most rows here, so they are summed and merged with the popular products in one step.
+    score = F.coalesce(F.sum("weight"), -F.max("place").cast("double")).alias("score")
+    both = related.unionByName(rest, allowMissingColumns=True).groupBy("customer_id", "sku").agg(score).join(owned, ["customer_id", "sku"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "sku"))
     return both.withColumn("rank", rank).where(F.col("rank") <= n).select("customer_id", "rank", F.col("sku").alias("product_sku"), "score")
 

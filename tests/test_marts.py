@@ -68,3 +68,11 @@ def test_delivered_files_are_taken_once_also_after_a_stop(spark, work, monkeypat
     assert sorted(r.id for r in rows) == list(range(10)) and sum(r.note is not None for r in rows) == 2
     log = inc.load_log(spark, f"{work}/lake").collect()
     assert sorted(r.rows_loaded for r in log) == [5, 5]
+
+
+def test_relations_and_popular_products_are_merged_in_one_step(spark):
+    # Made-up orders; relations are most of the rows and should be moved once.
+    rows = [(customer, customer, dt.datetime(2025, 1, 1), sku) for customer in range(3) for sku in ("kettle", "tea")]
+    found = marts.recommend(spark.createDataFrame(rows, "customer_id long, order_id long, at timestamp, sku string"), 2)
+    grouped = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [customer_id" in line]
+    assert len([line for line in grouped if "sku" in line or "other" in line]) == 1
