@@ -162,6 +162,16 @@ def test_long_lines_are_compared_by_characters_too(spark):
     assert {r.doc_id for r in rows if r.lines_removed} == {3, 4, 5}
 
 
+def test_edits_by_parts_are_few_for_long_texts_with_scattered_changes(spark):
+    rng = random.Random(13)
+    words = sentence(rng, 3000).split()
+    changed = " ".join(w for i, w in enumerate(words) if i % 20)
+    row = spark.createDataFrame([(" ".join(words), changed, "", "abc")], "a string, b string, none string, c string")
+    edits = lambda a, b: line_duplicates._edits_by_parts(F.col(a), F.col(b))
+    found = row.select(edits("a", "a"), edits("a", "b"), edits("b", "a"), edits("none", "c"), edits("c", "none")).first()
+    assert found[0] == 0 and 900 <= min(found[1:3]) and max(found[1:3]) <= 1000 and found[3:] == (3, 3)
+
+
 def test_letters_count_as_words_where_no_spaces_stand(spark):
     line = "今日はとても良い天気ですね"
     rows = line_duplicates.remove_repeated_lines(texts(spark, [line, f"{line}。", "今日は", "今日は"])).collect()
