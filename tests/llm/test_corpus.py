@@ -132,6 +132,19 @@ def test_all_lines_that_meet_are_compared(spark, monkeypatch):
     assert {r.doc_id for r in rows if r.lines_removed} == set(range(30, 60))
 
 
+def test_variants_of_a_frequent_line_are_compared_with_it_and_not_with_each_other(spark, monkeypatch):
+    compared, links = [], line_duplicates._links
+    monkeypatch.setattr(line_duplicates, "_links", lambda pairs, *more, **how: compared.append(pairs.count()) or links(pairs, *more, **how))
+    rng = random.Random(15)
+    words = sentence(rng, 24).split()
+    # Two variants differ in eight words, which is too much for them to be similar.
+    changed = [set(rng.sample(range(24), 4)) for _ in range(60)]
+    variants = [" ".join(sentence(rng, 1) if i in places else w for i, w in enumerate(words)) for places in changed]
+    rows = line_duplicates.remove_repeated_lines(texts(spark, [" ".join(words)] * 8 + variants)).collect()
+    assert sum(r.lines_removed for r in rows) > 55
+    assert sum(compared) < 3 * len(variants)
+
+
 def test_lines_link_like_by_comparing_all_pairs(spark):
     """Lines of 4 to 400 words, each again with one typo and once cut short."""
 
