@@ -145,6 +145,17 @@ def test_variants_of_a_frequent_line_are_compared_with_it_and_not_with_each_othe
     assert sum(compared) < 3 * len(variants)
 
 
+def test_lines_with_a_passage_in_common_are_not_all_compared(spark, monkeypatch):
+    compared, links = [], line_duplicates._links
+    monkeypatch.setattr(line_duplicates, "_links", lambda pairs, *more, **how: compared.append(pairs.count()) or links(pairs, *more, **how))
+    rng = random.Random(16)
+    passage = " ".join(sentence(rng, 2).replace(" ", "") for _ in range(10))
+    lines = [f"{passage} {sentence(rng, 24)}" for _ in range(40)]
+    rows = line_duplicates.remove_repeated_lines(texts(spark, lines + [f"{line[:-5]}zzzzz" for line in lines])).collect()
+    assert {r.doc_id for r in rows if r.lines_removed} == set(range(40, 80))
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_lines_link_like_by_comparing_all_pairs(spark):
     """Lines of 4 to 400 words, each again with one typo and once cut short."""
 
